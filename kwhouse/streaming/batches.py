@@ -1,0 +1,75 @@
+"""An append-only log of the micro-batches a stream has written.
+
+``foreachBatch`` may run a micro-batch again after a failure.  Each batch
+writes its output into new folders and then appends one log file naming
+them; a batch already in the log is skipped, so a restart neither loses nor
+repeats rows, and output of a batch that failed before its log entry is
+never read.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+LOG_SCHEMA = StructType(
+    [
+        StructField("batch_id", LongType()),
+        StructField("committed_at", LongType()),
+        StructField("table_name", StringType()),
+        StructField("path", StringType()),
+        StructField("row_count", LongType()),
+    ]
+)
+
+
+class BatchLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_batches"
+
+    def entries(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
+        except AnalysisException:
+            return None
+
+    def committed(self) -> dict[int, dict[str, tuple[str, int]]]:
+        """batch_id -> table -> (path, rows), first commit of each batch.
+
+        The log has a handful of rows per micro-batch; it is collected.
+        """
+        log = self.entries()
+        if log is None:
+            return {}
+        out: dict[int, dict[str, tuple[str, int]]] = {}
+        first = log.groupBy("batch_id", "table_name").agg(
+            F.min_by(F.struct("path", "row_count"), F.col("committed_at")).alias("e")
+        )
+        for row in first.collect():
+            out.setdefault(row.batch_id, {})[row.table_name] = (row.e.path, row.e.row_count)
+        return out
+
+    def folder(self, table: str, batch_id: int) -> str:
+        return f"{self.root}/{table}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+    def commit(self, batch_id: int, outputs: dict[str, tuple[str, int]]) -> None:
+        now = time.time_ns() // 1000
+        rows = [(batch_id, now, name, path, count) for name, (path, count) in outputs.items()]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        """Union of ``table`` over every committed batch."""
+        paths = [tables[table][0] for _, tables in sorted(self.committed().items()) if table in tables]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
