@@ -37,3 +37,20 @@ def session_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 def vehicle_dim_v1(spark: SparkSession, folder: str) -> DataFrame:
     return read_vehicle_dim_v1(spark, table_path(folder, "vehicle_dim_v1"))
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Folder to watch and file-name filter for a file stream over ``path``.
+
+    Spark's file stream source watches a folder.  A table stored as one file
+    is watched through its parent folder with a filter on its file name.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.getFileStatus(hpath).isDirectory():
+            return path, None
+        return hpath.getParent().toString(), hpath.getName()
+    except Exception:
+        return path, None

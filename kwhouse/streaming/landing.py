@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from kwhouse import schemas
 from kwhouse.session import ensure_checkpoint_dir
 from kwhouse.sources import ingest
+from kwhouse.sources.tables import stream_location
 from kwhouse.streaming.batches import BatchLog
 
 STAGING = "staging"
@@ -45,12 +46,12 @@ def ingest_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
 
 def start_landing_stream(
     spark: SparkSession,
-    landing_path: str,
+    source_path: str,
     root: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the ingest stream from ``landing_path`` into the store at ``root``.
+    """Start the ingest stream from ``source_path`` into the store at ``root``.
 
     With ``available_now`` the stream processes what has landed and stops;
     otherwise it keeps running and picks up new files as they arrive.
@@ -60,8 +61,11 @@ def start_landing_stream(
     reader = spark.readStream.schema(schemas.LANDING)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    folder, name_filter = stream_location(spark, source_path)
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
     writer = (
-        reader.parquet(landing_path)
+        reader.parquet(folder)
         .writeStream.foreachBatch(lambda df, batch_id: ingest_batch(log, df, batch_id))
         .option("checkpointLocation", f"{root}/_stream_checkpoint")
     )
