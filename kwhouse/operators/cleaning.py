@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
-from kwhouse.functions import cost_rule, keep_unless, round_to, standardize, zero_if_null
+from kwhouse.functions import cost_rule, keep_unless, standardize, zero_if_null
 
 # Natural key of a delivered session: a re-send repeats it.
 SESSION_KEY = ("user_id", "start_time", "station_id")
@@ -65,19 +65,22 @@ def dedup_keep_last(
 
     Values compare exactly, so case and spaces matter.  Rows with a NULL in any
     key column are all kept.  The survivor is chosen before validation, so an
-    invalid re-send still evicts a valid original.
-
-    One shuffle on the key columns.  Rows with an incomplete key get their own
-    ``order`` value as an extra partition column, so they never share a window
-    partition and never pile up in one task.
+    invalid re-send still evicts a valid original.  ``order`` must be unique.
+
+    One shuffle on the key columns, keeping each row whose ``order`` is the
+    maximum of its key.  Rows with an incomplete key get their own ``order``
+    value as an extra partition column, so they never share a window partition
+    and never pile up in one task.  (A maximum rather than ``row_number`` keeps
+    the map side a plain scan: re-sends are a few percent of rows, so a
+    map-side top-1 would sort everything to drop almost nothing.)
     """
     incomplete = F.lit(False)
     for k in keys:
         incomplete = incomplete | F.col(k).isNull()
     solo = F.when(incomplete, F.col(order))
-    w = Window.partitionBy(*[F.col(k) for k in keys], solo).orderBy(F.col(order).desc())
-    rank = "__dedup_rank"
-    return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) == 1).drop(rank)
+    w = Window.partitionBy(*[F.col(k) for k in keys], solo)
+    last = "__dedup_last"
+    return df.withColumn(last, F.max(order).over(w)).filter(F.col(order) == F.col(last)).drop(last)
 
 
 def cost_normalize(df: DataFrame, column: str = "charging_cost_usd") -> DataFrame:

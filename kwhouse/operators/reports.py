@@ -36,12 +36,23 @@ def _rows(rows: Mapping[str, int] | None, name: str) -> int | None:
     return (rows or {}).get(name)
 
 
-def month_ranges(dim_time: DataFrame) -> DataFrame | None:
-    """Time-key range of every (year, month), or None when the months do not
-    own disjoint, gap-free key ranges."""
-    ranges = dim_time.groupBy("year", "month").agg(
+MONTH_RANGES = "dim_time_months"
+
+
+def month_key_ranges(dim_time: DataFrame) -> DataFrame:
+    """One row per (year, month): the lowest and highest time key and the
+    number of members.  A partial aggregate on every partition, so only one
+    row per month and partition is shuffled."""
+    return dim_time.groupBy("year", "month").agg(
         F.min("time_key").alias("lo"), F.max("time_key").alias("hi"), F.count(F.lit(1)).alias("n")
     )
+
+
+def month_ranges(dim_time: DataFrame, stored: DataFrame | None = None) -> DataFrame | None:
+    """Time-key range of every (year, month) as a small frame, or None when the
+    months do not own disjoint, gap-free key ranges.  ``stored`` is the
+    ``month_key_ranges`` table a load wrote next to the time dimension."""
+    ranges = stored if stored is not None else month_key_ranges(dim_time)
     collected = ranges.limit(MAX_MONTH_RANGES + 1).collect()
     if len(collected) > MAX_MONTH_RANGES:
         return None
@@ -56,10 +67,10 @@ def month_ranges(dim_time: DataFrame) -> DataFrame | None:
     return spark.createDataFrame([(r["year"], r["month"], r["lo"], r["hi"]) for r in collected], schema)
 
 
-def with_month(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
+def with_month(fact: DataFrame, dim_time: DataFrame, stored_ranges: DataFrame | None = None) -> DataFrame:
     """Fact rows with the ``year`` and ``month`` of their time member; rows
     whose time key has no member are dropped, as an inner join would."""
-    ranges = month_ranges(dim_time)
+    ranges = month_ranges(dim_time, stored_ranges)
     if ranges is None:
         t = dim_time.select("time_key", "year", "month")
         return fact.join(t, "time_key")
@@ -69,13 +80,18 @@ def with_month(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     return joined.select("f.*", "r.year", "r.month")
 
 
+def fact_with_month(wh: Tables) -> DataFrame:
+    """The fact of ``wh`` with year and month, using stored ranges if present."""
+    return with_month(wh["fact_charging_sessions"], wh["dim_time"], wh.get(MONTH_RANGES))
+
+
 def _station(wh: Tables, rows, *cols: str) -> DataFrame:
     return sized(wh["dim_station"].select("station_key", *cols), _rows(rows, "dim_station"))
 
 
 def monthly_energy_by_city(wh: Tables, rows: Mapping[str, int] | None = None) -> DataFrame:
     """Energy delivered and session count per (year, month, city)."""
-    fact = with_month(wh["fact_charging_sessions"], wh["dim_time"])
+    fact = fact_with_month(wh)
     return (
         fact.join(_station(wh, rows, "location_city"), "station_key")
         .groupBy("year", "month", "location_city")
@@ -90,7 +106,7 @@ def monthly_cost_by_user_type(wh: Tables, rows: Mapping[str, int] | None = None)
     The fact is first reduced to one row per (user_key, year, month) on every
     partition, so a large user dimension meets only the reduced rows.
     """
-    fact = with_month(wh["fact_charging_sessions"], wh["dim_time"])
+    fact = fact_with_month(wh)
     per_user = fact.groupBy("user_key", "year", "month").agg(
         F.sum("charging_cost_usd").alias("cost"),
         F.count("charging_cost_usd").alias("cost_n"),
@@ -190,7 +206,7 @@ def sessions_by_daypart(wh: Tables, rows: Mapping[str, int] | None = None) -> Da
 
 def monthly_revenue_by_city(wh: Tables, n: int = 100, rows: Mapping[str, int] | None = None) -> DataFrame:
     """Cost total per (year, month, city), the first ``n`` groups in key order."""
-    fact = with_month(wh["fact_charging_sessions"], wh["dim_time"])
+    fact = fact_with_month(wh)
     return (
         fact.join(_station(wh, rows, "location_city"), "station_key")
         .groupBy("year", "month", "location_city")

@@ -22,13 +22,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from kwhouse import schemas
 from kwhouse.operators import cleaning
-from kwhouse.operators.dimensions import build_dimensions
 from concurrent.futures import ThreadPoolExecutor
 
+from kwhouse.operators.dimensions import build_dimensions
 from kwhouse.operators.facts import load_fact_elt, load_fact_etl
+from kwhouse.operators.reports import month_key_ranges
 from kwhouse.session import ensure_checkpoint_dir, store_root
 from kwhouse.sources.fingerprint import input_fingerprint
 from kwhouse.sources.store import Entry, TableStore, read_versioned
@@ -44,7 +46,18 @@ CLEANED_STAGING = "staging_cleaned"
 FILTERED_STAGING = "staging_filtered"
 LOADED_PREFIX = "loaded_"
 
+MONTH_RANGES = "dim_time_months"
+
 EXTRA_SCHEMAS = {
+    MONTH_RANGES: StructType(
+        [
+            StructField("year", IntegerType()),
+            StructField("month", IntegerType()),
+            StructField("lo", LongType()),
+            StructField("hi", LongType()),
+            StructField("n", LongType()),
+        ]
+    ),
     CLEANED_STAGING: schemas.STAGING,
     FILTERED_STAGING: schemas.STAGING,
     LOADED_PREFIX + "dim_vehicle": schemas.DIM_VEHICLE,
@@ -103,7 +116,12 @@ def run_etl_load(spark: SparkSession, staging: DataFrame, store: TableStore, fin
     fact = load_fact_etl(cleaned, dims, dim_rows=rows)
     rows["fact_charging_sessions"] = fact.rows
     version = store.new_version()
-    frames = {**dims, "fact_charging_sessions": fact.frame, CLEANED_STAGING: cleaned}
+    frames = {
+        **dims,
+        "fact_charging_sessions": fact.frame,
+        CLEANED_STAGING: cleaned,
+        MONTH_RANGES: month_key_ranges(dims["dim_time"]),
+    }
     written = _write_all(store, version, frames, rows)
     entries = store.commit(ETL_JOB, fingerprint, list(written.values()))
     return _open(spark, entries)
@@ -123,7 +141,13 @@ def run_elt_load(spark: SparkSession, staging: DataFrame, store: TableStore, fin
     version = store.new_version()
     loaded_names = ("dim_vehicle", "dim_time", "fact_charging_sessions")
     frames, frame_rows = {}, {}
-    for name, df in {**dims, "fact_charging_sessions": fact.frame, FILTERED_STAGING: filtered}.items():
+    loaded_frames = {
+        **dims,
+        "fact_charging_sessions": fact.frame,
+        FILTERED_STAGING: filtered,
+        MONTH_RANGES: month_key_ranges(dims["dim_time"]),
+    }
+    for name, df in loaded_frames.items():
         target = LOADED_PREFIX + name if name in loaded_names else name
         frames[target] = df
         if name in rows:
@@ -172,10 +196,11 @@ def load_elt(spark: SparkSession, folder: str) -> Warehouse:
     return run_elt_load(spark, read_staging(spark, source), elt_store(spark, folder), _fingerprint(spark, source, ELT_JOB))
 
 
-ETL_TABLES = [*schemas.WAREHOUSE_TABLES, CLEANED_STAGING]
+ETL_TABLES = [*schemas.WAREHOUSE_TABLES, CLEANED_STAGING, MONTH_RANGES]
 ELT_TABLES = [
     *schemas.WAREHOUSE_TABLES,
     FILTERED_STAGING,
+    MONTH_RANGES,
     LOADED_PREFIX + "dim_vehicle",
     LOADED_PREFIX + "dim_time",
     LOADED_PREFIX + "fact_charging_sessions",

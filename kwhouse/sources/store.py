@@ -111,20 +111,19 @@ class TableStore:
         options: Mapping[str, Mapping[str, str]] | None = None,
         prepare: Callable[[str, DataFrame], DataFrame] | None = None,
     ) -> dict[str, Entry]:
-        """Write every frame as a new version, then commit them together."""
+        """Write every frame as a new version (independent tables from parallel
+        threads), then commit them together."""
+        from concurrent.futures import ThreadPoolExecutor
+
         version = self.new_version()
-        entries = []
-        for name, df in frames.items():
+
+        def write_one(name: str) -> Entry:
+            df = frames[name]
             out = prepare(name, df) if prepare else df
-            entries.append(
-                self.write(
-                    name,
-                    out,
-                    version,
-                    (partition_by or {}).get(name, ()),
-                    (options or {}).get(name),
-                )
-            )
+            return self.write(name, out, version, (partition_by or {}).get(name, ()), (options or {}).get(name))
+
+        with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+            entries = list(pool.map(write_one, list(frames)))
         return self.commit(job, fingerprint, entries)
 
     def _log(self) -> DataFrame | None:
