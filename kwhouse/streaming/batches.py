@@ -24,6 +24,7 @@ LOG_SCHEMA = StructType(
         StructField("table_name", StringType()),
         StructField("path", StringType()),
         StructField("row_count", LongType()),
+        StructField("detail", StringType()),
     ]
 )
 
@@ -44,27 +45,34 @@ class BatchLog:
             return None
 
     def committed(self) -> dict[int, dict[str, tuple[str, int]]]:
-        """batch_id -> table -> (path, rows), first commit of each batch.
+        """batch_id -> table -> (path, rows), first commit of each batch."""
+        return {b: {t: (e[0], e[1]) for t, e in tables.items()} for b, tables in self.committed_details().items()}
+
+    def committed_details(self) -> dict[int, dict[str, tuple[str, int, str | None]]]:
+        """batch_id -> table -> (path, rows, detail), first commit of each batch.
 
         The log has a handful of rows per micro-batch; it is collected.
         """
         log = self.entries()
         if log is None:
             return {}
-        out: dict[int, dict[str, tuple[str, int]]] = {}
+        out: dict[int, dict[str, tuple[str, int, str | None]]] = {}
         first = log.groupBy("batch_id", "table_name").agg(
-            F.min_by(F.struct("path", "row_count"), F.col("committed_at")).alias("e")
+            F.min_by(F.struct("path", "row_count", "detail"), F.col("committed_at")).alias("e")
         )
         for row in first.collect():
-            out.setdefault(row.batch_id, {})[row.table_name] = (row.e.path, row.e.row_count)
+            out.setdefault(row.batch_id, {})[row.table_name] = (row.e.path, row.e.row_count, row.e.detail)
         return out
 
     def folder(self, table: str, batch_id: int) -> str:
         return f"{self.root}/{table}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
 
-    def commit(self, batch_id: int, outputs: dict[str, tuple[str, int]]) -> None:
+    def commit(self, batch_id: int, outputs: dict[str, tuple[str, int]], details: dict[str, str] | None = None) -> None:
         now = time.time_ns() // 1000
-        rows = [(batch_id, now, name, path, count) for name, (path, count) in outputs.items()]
+        rows = [
+            (batch_id, now, name, path, count, (details or {}).get(name))
+            for name, (path, count) in outputs.items()
+        ]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
 
     def read(self, table: str, schema: StructType) -> DataFrame:
