@@ -299,3 +299,47 @@ def sessions_by_user_vehicle(fact: DataFrame, user_key: int = 101, vehicle_key:
 def session_by_key(fact: DataFrame, session_key: int = 1) -> DataFrame:
     """The fact row with one session key, or none."""
     return fact.filter(F.col("session_key") == F.lit(session_key))
+
+
+def station_hourly_utilization(wh: Tables, rows: Mapping[str, int] | None = None) -> DataFrame:
+    """Sessions, energy and mean duration per station and hour of day of the
+    start, across cities and charger types: when each station is busiest.
+
+    The hour is not monotonic in the time key, so the fact meets the time
+    dimension on time_key (a shuffle of four narrow fact columns when the
+    time dimension is too large to broadcast); the station dimension is
+    broadcast when small and aggregation is partial on every partition.
+    """
+    times = sized(
+        wh["dim_time"].select("time_key", F.hour("start_time").alias("hour")), _rows(rows, "dim_time")
+    )
+    per_station = _station(wh, rows, "station_id")
+    return (
+        wh["fact_charging_sessions"]
+        .select("station_key", "time_key", "energy_consumed_kwh", "charging_duration_min")
+        .join(times, "time_key")
+        .join(per_station, "station_key")
+        .groupBy("station_id", "hour")
+        .agg(
+            F.count(F.lit(1)).alias("sessions_count"),
+            exact_sum("energy_consumed_kwh").alias("total_energy_kwh"),
+            exact_mean_int("charging_duration_min").alias("avg_duration_min"),
+        )
+        .orderBy(F.col("station_id").asc_nulls_last(), "hour")
+    )
+
+
+def monthly_top_cities(wh: Tables, k: int = 3, rows: Mapping[str, int] | None = None) -> DataFrame:
+    """The ``k`` cities with the most energy in each month, ranked 1..k (ties
+    broken by city name).  The window runs over the monthly totals, one small
+    group per month."""
+    monthly = monthly_energy_by_city(wh, rows).select("year", "month", "location_city", "total_energy_kwh")
+    w = Window.partitionBy("year", "month").orderBy(
+        F.col("total_energy_kwh").desc_nulls_last(), F.col("location_city").asc_nulls_last()
+    )
+    return (
+        monthly.withColumn("city_rank", F.row_number().over(w).cast("int"))
+        .filter(F.col("city_rank") <= k)
+        .select("year", "month", "city_rank", "location_city", "total_energy_kwh")
+        .orderBy("year", "month", "city_rank")
+    )

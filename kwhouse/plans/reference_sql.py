@@ -383,6 +383,25 @@ JOIN e_dim_time t ON f.time_key = t.time_key JOIN e_dim_station s ON f.station_k
 ORDER BY 1"""
 )
 
+STATION_HOURLY_UTILIZATION_SQL = _etl(
+    f"""SELECT s.station_id, CAST(hour(t.start_time) AS INTEGER) AS hour, count(*) AS sessions_count,
+  CAST(sum(f.energy_consumed_kwh) AS DECIMAL(18,2)) AS total_energy_kwh,
+  {_mean_int('f.charging_duration_min')} AS avg_duration_min
+FROM {_CITY_MONTH} GROUP BY 1, 2 ORDER BY 1, 2"""
+)
+
+MONTHLY_TOP_CITIES_SQL = _etl(
+    """SELECT year, month, city_rank, location_city, total_energy_kwh FROM (
+  SELECT year, month, location_city, total_energy_kwh,
+    CAST(row_number() OVER (PARTITION BY year, month ORDER BY total_energy_kwh DESC, location_city) AS INTEGER) AS city_rank
+  FROM monthly) WHERE city_rank <= 3 ORDER BY 1, 2, 3""",
+    [
+        f"""monthly AS (SELECT t.year, t.month, s.location_city,
+  CAST(sum(f.energy_consumed_kwh) AS DECIMAL(18,2)) AS total_energy_kwh
+FROM {_CITY_MONTH} GROUP BY t.year, t.month, s.location_city)"""
+    ],
+)
+
 SESSIONS_BY_USER_SQL = _etl(f"SELECT {_FACT_COLS} FROM e_fact WHERE user_key = 101")
 SESSIONS_BY_USER_VEHICLE_SQL = _etl(f"SELECT {_FACT_COLS} FROM e_fact WHERE user_key = 101 AND vehicle_key = 5")
 SESSION_BY_KEY_SQL = _etl(f"SELECT {_FACT_COLS} FROM e_fact WHERE session_key = 1")

@@ -70,3 +70,13 @@ def sessions_by_user_vehicle(spark: SparkSession, folder: str, user_key: int = 1
 
 def session_by_key(spark: SparkSession, folder: str, session_key: int = 1) -> DataFrame:
     return reports.session_by_key(etl_warehouse(spark, folder)["fact_charging_sessions"], session_key)
+
+
+def station_hourly_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    wh = etl_warehouse(spark, folder)
+    return reports.station_hourly_utilization(wh.tables, wh.rows)
+
+
+def monthly_top_cities(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    wh = etl_warehouse(spark, folder)
+    return reports.monthly_top_cities(wh.tables, k, wh.rows)
