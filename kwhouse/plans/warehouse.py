@@ -10,9 +10,10 @@ battery repair, daypart derivation, efficiency and outlier removal.
 
 Both loads replace the warehouse in full: keys restart at 1 and every table is
 written as a new version, published in one commit once all are written (see
-``kwhouse.sources.store``).  Cleaned staging is checkpointed once because it
-feeds six consumers; each dimension is checkpointed by its key assignment, so
-its row count is known before the fact join decides what to broadcast.
+``kwhouse.sources.store``).  Cleaned staging is written first, as a table of
+the load, and read back by its six consumers, each scanning only the columns
+it needs; each dimension is checkpointed by its key assignment, so its row
+count is known before the fact join decides what to broadcast.
 """
 
 from __future__ import annotations
@@ -109,20 +110,23 @@ def _write_all(store: TableStore, version: str, frames: Mapping[str, DataFrame],
 def run_etl_load(spark: SparkSession, staging: DataFrame, store: TableStore, fingerprint: str = "") -> Warehouse:
     """Clean staging first, then load and publish the star schema."""
     ensure_checkpoint_dir(spark)
-    cleaned = cleaning.etl_clean(staging).checkpoint(eager=True)
+    version = store.new_version()
+    # Cleaned staging is a table of the load; writing it first also cuts the
+    # lineage, and its six consumers read only the Parquet columns they need.
+    cleaned_entry = store.write(CLEANED_STAGING, cleaning.etl_clean(staging), version)
+    cleaned = read_versioned(spark, cleaned_entry.path, schemas.STAGING)
     keyed = build_dimensions(cleaned, "etl")
     dims = {n: k.frame for n, k in keyed.items()}
     rows = {n: k.rows for n, k in keyed.items()}
     fact = load_fact_etl(cleaned, dims, dim_rows=rows)
     rows["fact_charging_sessions"] = fact.rows
-    version = store.new_version()
     frames = {
         **dims,
         "fact_charging_sessions": fact.frame,
-        CLEANED_STAGING: cleaned,
         MONTH_RANGES: month_key_ranges(dims["dim_time"]),
     }
     written = _write_all(store, version, frames, rows)
+    written[CLEANED_STAGING] = cleaned_entry
     entries = store.commit(ETL_JOB, fingerprint, list(written.values()))
     return _open(spark, entries)
 
@@ -132,19 +136,19 @@ def run_elt_load(spark: SparkSession, staging: DataFrame, store: TableStore, fin
     then publish.  The as-loaded vehicle, time and fact tables are kept under
     a ``loaded_`` prefix."""
     ensure_checkpoint_dir(spark)
-    filtered = cleaning.elt_filter(staging).checkpoint(eager=True)
+    version = store.new_version()
+    filtered_entry = store.write(FILTERED_STAGING, cleaning.elt_filter(staging), version)
+    filtered = read_versioned(spark, filtered_entry.path, schemas.STAGING)
     keyed = build_dimensions(filtered, "elt")
     dims = {n: k.frame for n, k in keyed.items()}
     rows = {n: k.rows for n, k in keyed.items()}
     fact = load_fact_elt(filtered, dims, dim_rows=rows)
     rows["fact_charging_sessions"] = fact.rows
-    version = store.new_version()
     loaded_names = ("dim_vehicle", "dim_time", "fact_charging_sessions")
     frames, frame_rows = {}, {}
     loaded_frames = {
         **dims,
         "fact_charging_sessions": fact.frame,
-        FILTERED_STAGING: filtered,
         MONTH_RANGES: month_key_ranges(dims["dim_time"]),
     }
     for name, df in loaded_frames.items():
@@ -153,6 +157,7 @@ def run_elt_load(spark: SparkSession, staging: DataFrame, store: TableStore, fin
         if name in rows:
             frame_rows[target] = rows[name]
     written = _write_all(store, version, frames, frame_rows)
+    written[FILTERED_STAGING] = filtered_entry
     # Transform inside the warehouse: read the loaded tables back, repair, derive.
     loaded = {n: read_versioned(spark, e.path, _schema(n)) for n, e in written.items()}
     final = {
