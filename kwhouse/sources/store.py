@@ -136,8 +136,20 @@ class TableStore:
         """Newest committed entry of every table.
 
         The log holds one row per table per commit, so it stays small; a
-        long-lived store is compacted by its retention policy.
+        long-lived store is compacted by its retention policy.  The log only
+        ever gains files, so an unchanged file listing means unchanged
+        contents and the previous answer is reused without a Spark job.
         """
+        listing = _listing(self.spark, self.log_path)
+        cached = _CURRENT_CACHE.get(self.log_path)
+        if listing is not None and cached is not None and cached[0] == listing:
+            return dict(cached[1])
+        out = self._read_current()
+        if listing is not None:
+            _CURRENT_CACHE[self.log_path] = (listing, dict(out))
+        return out
+
+    def _read_current(self) -> dict[str, Entry]:
         log = self._log()
         if log is None:
             return {}
@@ -169,6 +181,24 @@ class TableStore:
         return None
 
 
+# log path -> (file listing, entries) of the last read.
+_CURRENT_CACHE: dict[str, tuple[tuple, dict[str, Entry]]] = {}
+
+
+def _listing(spark: SparkSession, path: str) -> tuple | None:
+    """Sorted (name, size) of the files under ``path``; () when it does not
+    exist, None when the file system cannot be listed from this client."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return ()
+        return tuple(sorted((st.getPath().getName(), st.getLen()) for st in fs.listStatus(hpath)))
+    except Exception:
+        return None
+
+
 def _has_files(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path)

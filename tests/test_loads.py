@@ -103,6 +103,7 @@ def test_two_charger_types_multiply_facts(spark, work_dir):
     strict = fact_load_etl(etl["staging_cleaned"], dims, strict_grain=True)
     assert strict.count() == 2
     assert [r.session_key for r in strict.orderBy("session_key").collect()] == [1, 2]
+    assert quality.fact_grain_check({**etl.tables, "fact_charging_sessions": strict}).count() == 0
 
 
 def test_label_pairs_multiply_facts_and_elt_rederives(spark, work_dir):
