@@ -233,26 +233,6 @@ def elt_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return _open(spark, found, elt=True)
 
 
-def table_counts(wh: Warehouse) -> DataFrame:
-    """Row count of each of the six warehouse tables as written, in load order."""
-    spark = next(iter(wh.tables.values())).sparkSession
-    rows = [(name, int(wh.rows.get(name, 0))) for name in schemas.WAREHOUSE_TABLES]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
-
-
-def count_tables(wh: Warehouse) -> DataFrame:
-    """Count each warehouse table by reading it (one aggregate per table,
-    combined with a union)."""
-    parts = [
-        wh[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        for name in schemas.WAREHOUSE_TABLES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 # Jobs -----------------------------------------------------------------------
 
 
@@ -270,13 +250,6 @@ def elt_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     return count_rows(load_elt(spark, folder).tables)
 
 
-def table_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of the six tables of the current clean-first warehouse."""
-    from kwhouse.operators.quality import count_rows
-
-    return count_rows(etl_warehouse(spark, folder).tables)
-
-
 def etl_elt_count_compare(spark: SparkSession, folder: str) -> DataFrame:
     """Table counts of both loads of the same staging, side by side."""
     from kwhouse.operators.quality import count_rows

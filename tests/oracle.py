@@ -1,4 +1,4 @@
-"""Run the DuckDB statements of ``kwhouse.plans.reference_sql`` over a data
+"""Run the DuckDB statements of ``kwhouse.plans.duckdb_sql`` over a data
 folder and compare them with Spark results as multisets of rows."""
 
 from __future__ import annotations

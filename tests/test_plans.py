@@ -64,3 +64,16 @@ def test_clustered_fact_lets_a_user_filter_skip_files(spark, data_dir):
     hit = clustered.filter(F.col("user_key") == 7)
     scanned = hit.select(F.input_file_name().alias("f")).distinct().count()
     assert scanned < len(files)
+
+
+def test_broadcast_only_within_known_bounds(spark):
+    from kwhouse.operators.joins import row_width, sized
+
+    small = spark.range(10).selectExpr("id AS k", "CAST(id AS STRING) AS v")
+    assert row_width(small) == 8 + 8 + 20
+    big = 10 * 1024 * 1024 // row_width(small) + 1
+    fact = spark.range(1000).withColumnRenamed("id", "k")
+    assert "BroadcastHashJoin" in _plan(fact.join(sized(small, 10), "k"))
+    unknown = fact.join(sized(small, None), "k")._jdf.queryExecution().logical().toString()
+    over = fact.join(sized(small, big), "k")._jdf.queryExecution().logical().toString()
+    assert "broadcast" not in unknown.lower() and "broadcast" not in over.lower()
