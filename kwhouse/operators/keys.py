@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from kwhouse.session import ensure_checkpoint_dir
@@ -48,12 +49,16 @@ def assign_keys_counted(df: DataFrame, key: str, order: Sequence[Column]) -> Key
     partitioning); state NULL placement with ``asc_nulls_last`` and friends.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    tagged = (
+    ordered = (
         df.orderBy(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .persist(StorageLevel.DISK_ONLY)
     )
+    # Persisting first lets the checkpoint write read the sorted rows instead
+    # of sorting them a second time.
+    tagged = ordered.checkpoint(eager=True)
+    ordered.unpersist()
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()
     counts: dict[int, int] = {row[_PART]: row["n"] for row in sizes}
     parts = max(counts) + 1 if counts else 0
