@@ -152,3 +152,28 @@ def test_checks_find_planted_faults(spark, work_dir):
     assert pk["fact_charging_sessions"] == (1, 1) and pk["dim_user"] == (0, 0)
     fk = {r.foreign_key: r.orphans for r in quality.foreign_key_check(tables).collect()}
     assert fk == {"user_key": 1, "vehicle_key": 0, "station_key": 0, "time_key": 0, "environment_key": 0}
+
+
+def test_all_temperatures_missing(spark, work_dir):
+    df = staging_rows(spark, {"temperature_c": None})
+    etl = _etl(spark, work_dir, df)
+    assert (etl.rows["dim_environment"], etl.rows["fact_charging_sessions"]) == (0, 0)
+    elt = _elt(spark, work_dir, df)
+    assert [r.temperature_c for r in elt["dim_environment"].collect()] == [None]
+    assert elt.rows["fact_charging_sessions"] == 0
+
+
+def test_missing_age(spark, work_dir):
+    df = staging_rows(spark, {"vehicle_age_years": None})
+    etl = _etl(spark, work_dir, df)
+    assert etl.rows["fact_charging_sessions"] == 1
+    assert etl["dim_vehicle"].first().vehicle_age_years == D("0.00")
+    elt = _elt(spark, work_dir, df)
+    assert (elt.rows["dim_vehicle"], elt.rows["fact_charging_sessions"]) == (1, 0)
+
+
+def test_zero_distance_keeps_row_without_efficiency(spark, work_dir):
+    df = staging_rows(spark, {"distance_driven_km": D("0")})
+    assert _etl(spark, work_dir, df).rows["fact_charging_sessions"] == 1
+    f = _facts(_elt(spark, work_dir, df))
+    assert len(f) == 1 and f[0].charging_efficiency is None
