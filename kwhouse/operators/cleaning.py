@@ -2,8 +2,8 @@
 
 Each operator is a ``DataFrame -> DataFrame`` function with the columns and
 thresholds as parameters.  They are narrow projections and filters that Spark
-fuses into one stage, except for ``dedup_keep_last`` (one shuffle on the
-session key) and the two mean imputations (one global aggregate each, whose
+fuses into one stage, except for ``dedup_keep_last`` (an aggregate on the
+session key and a join on the record id) and the two mean imputations (one global aggregate each, whose
 single-row result is broadcast).
 """
 
@@ -67,20 +67,26 @@ def dedup_keep_last(
     key column are all kept.  The survivor is chosen before validation, so an
     invalid re-send still evicts a valid original.  ``order`` must be unique.
 
-    One shuffle on the key columns, keeping each row whose ``order`` is the
-    maximum of its key.  Rows with an incomplete key get their own ``order``
-    value as an extra partition column, so they never share a window partition
-    and never pile up in one task.  (A maximum rather than ``row_number`` keeps
-    the map side a plain scan: re-sends are a few percent of rows, so a
-    map-side top-1 would sort everything to drop almost nothing.)
+    The winner of each key is found by an aggregate, so a key re-sent any
+    number of times is reduced on the map side to one row per partition and
+    never gathers in one task; the rows are then matched to the winners on
+    ``order``, which is unique and spreads evenly.
     """
     incomplete = F.lit(False)
     for k in keys:
         incomplete = incomplete | F.col(k).isNull()
-    solo = F.when(incomplete, F.col(order))
-    w = Window.partitionBy(*[F.col(k) for k in keys], solo)
-    last = "__dedup_last"
-    return df.withColumn(last, F.max(order).over(w)).filter(F.col(order) == F.col(last)).drop(last)
+    winners = (
+        df.filter(~incomplete)
+        .groupBy(*keys)
+        .agg(F.max(order).alias(order))
+        .select(order, F.lit(True).alias("__dedup_win"))
+    )
+    return (
+        df.join(winners, order, "left")
+        .filter(incomplete | F.col("__dedup_win").isNotNull())
+        .drop("__dedup_win")
+        .select(*df.columns)
+    )
 
 
 def cost_normalize(df: DataFrame, column: str = "charging_cost_usd") -> DataFrame:

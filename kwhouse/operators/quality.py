@@ -67,14 +67,23 @@ def primary_key_check(wh: Tables) -> DataFrame:
 
 
 def foreign_key_check(wh: Tables, rows: Mapping[str, int] | None = None) -> DataFrame:
-    """Per foreign key of the fact: non-null values with no dimension member."""
+    """Per foreign key of the fact: fact rows whose non-null value has no
+    dimension member.
+
+    The fact is first reduced to one row per key value with its row count
+    (partial aggregation, so a key held by a large share of the fact never
+    gathers in one task), and only those rows meet the dimension.
+    """
     fact = wh["fact_charging_sessions"]
     parts = []
     for column, dim in FOREIGN_KEYS.items():
         members = sized(wh[dim].select(F.col(TABLE_KEYS[dim]).alias(column)), (rows or {}).get(dim))
-        orphans = fact.select(column).filter(F.col(column).isNotNull()).join(members, column, "left_anti")
+        per_value = fact.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        orphans = per_value.join(members, column, "left_anti")
         parts.append(
-            orphans.agg(F.count(F.lit(1)).alias("orphans")).select(F.lit(column).alias("foreign_key"), "orphans")
+            orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphans")).select(
+                F.lit(column).alias("foreign_key"), "orphans"
+            )
         )
     return _union(parts)
 

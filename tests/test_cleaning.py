@@ -154,3 +154,25 @@ def test_clean_first_pipeline_text_and_fill(spark):
     # NULL battery became 0 and was then removed as invalid.
     assert _col(out, "session_id") == [2]
     assert out.filter(F.col("time_of_day") == "Evening").count() == 1
+
+
+def test_dedup_survives_a_hot_group_of_copies(spark):
+    """A third of the made-up rows are copies of one session."""
+    import datetime as dt
+
+    from tests.conftest import BASE
+    from kwhouse import schemas
+
+    rows = []
+    for i in range(1, 301):
+        r = dict(BASE)
+        r["session_id"] = i
+        if i % 3:
+            r["start_time"] = dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i)
+        rows.append(tuple(r[c] for c in schemas.STAGING_COLUMNS))
+    df = spark.createDataFrame(rows, schemas.STAGING).repartition(7)
+    out = cleaning.dedup_keep_last(df)
+    kept = sorted(r.session_id for r in out.select("session_id").collect())
+    assert kept == sorted([i for i in range(1, 301) if i % 3] + [300])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
