@@ -7,6 +7,7 @@ from kwhouse.functions.numeric import (
     exact_mean,
     exact_sum,
     keep_unless,
+    mean_from_totals,
     round_to,
     zero_if_null,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "exact_mean_int",
     "exact_sum",
     "keep_unless",
+    "mean_from_totals",
     "round_to",
     "standardize",
     "title_case",

@@ -57,17 +57,32 @@ def exact_sum(c: Column | str, dtype: DecimalType = DecimalType(18, 2)) -> Colum
     return F.sum(_col(c)).cast(dtype)
 
 
+def mean_from_totals(
+    total: Column, n: Column, scale: int = 2, dtype: DecimalType = DecimalType(18, 2)
+) -> Column:
+    """Exact mean of ``n`` values whose sum is ``total``, rounded half away from
+    zero to ``scale`` decimals; NULL when ``n`` is 0.
+
+    ``total`` must have at most ``scale`` decimals.  With ``S`` the total in
+    units of the last decimal, the rounded mean is ``sign(S) * ((2|S| + n) div
+    2n)``: integer arithmetic, exact for any number of rows (a rounded decimal
+    quotient could round twice).
+    """
+    units = (total * F.lit(10**scale)).cast(DecimalType(38, 0))
+    q = F.call_function("div", F.abs(units) * F.lit(2) + n, n * F.lit(2))
+    signed = F.when(units < 0, -q).otherwise(q)
+    value = signed.cast(DecimalType(38, 0)) / F.lit(10**scale)
+    return F.when(n > 0, value).cast(dtype)
+
+
 def exact_mean(c: Column | str, scale: int = 2, dtype: DecimalType = DecimalType(18, 2)) -> Column:
     """Exact mean of the non-null values of a decimal column, rounded half away
     from zero.  An empty group gives NULL."""
     x = _col(c)
-    return F.round(F.try_divide(F.sum(x), F.count(x)), scale).cast(dtype)
+    return mean_from_totals(F.sum(x), F.count(x), scale, dtype)
 
 
 def exact_mean_int(c: Column | str, scale: int = 2, dtype: DecimalType = DecimalType(18, 2)) -> Column:
-    """Exact mean of an integer column, rounded half away from zero.
-
-    The values are summed as decimals so that the division stays decimal.
-    """
-    x = _col(c).cast(DecimalType(10, 0))
-    return F.round(F.try_divide(F.sum(x), F.count(x)), scale).cast(dtype)
+    """Exact mean of an integer column, rounded half away from zero."""
+    x = _col(c).cast(DecimalType(20, 0))
+    return mean_from_totals(F.sum(x), F.count(x), scale, dtype)

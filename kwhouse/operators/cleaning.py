@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
-from kwhouse.functions import cost_rule, keep_unless, standardize, zero_if_null
+from kwhouse.functions import cost_rule, keep_unless, mean_from_totals, standardize, zero_if_null
 
 # Natural key of a delivered session: a re-send repeats it.
 SESSION_KEY = ("user_id", "start_time", "station_id")
@@ -103,7 +103,7 @@ def column_mean(df: DataFrame, column: str) -> DataFrame:
     """One-row frame holding the exact mean of a decimal column, rounded to the
     column's scale (NULL when the column has no value)."""
     dtype = _type_of(df, column)
-    mean = F.round(F.try_divide(F.sum(column), F.count(column)), dtype.scale).cast(dtype)
+    mean = mean_from_totals(F.sum(column), F.count(column), dtype.scale, dtype)
     return df.agg(mean.alias("__mean"))
 
 

@@ -1,7 +1,8 @@
 """Reports over the star schema: aggregates, the join workloads and lookups.
 
-Every report joins the fact with one or two dimensions on surrogate keys and
-aggregates with exact decimal sums and means.  Small dimensions are broadcast
+Every report first reduces the fact to one row per dimension key (``per_key``,
+partially aggregated on every partition), then joins the few reduced rows with
+the dimension and aggregates with exact decimal sums and means.  Small dimensions are broadcast
 when their written row count is under the bound (``kwhouse.operators.joins``).
 
 Placing a fact row in its month does not need the time dimension row by row:
@@ -22,10 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from kwhouse.functions import exact_mean, exact_mean_int, exact_sum
+from kwhouse.functions import mean_from_totals
 from kwhouse.operators.joins import sized
 
 Tables = Mapping[str, DataFrame]
+TOTAL = DecimalType(18, 2)
 
 # Months a calendar can hold in the range table before the lookup falls back
 # to a join (about 800 years).
@@ -89,38 +91,60 @@ def _station(wh: Tables, rows, *cols: str) -> DataFrame:
     return sized(wh["dim_station"].select("station_key", *cols), _rows(rows, "dim_station"))
 
 
+def per_key(fact: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per value of ``keys``: row count and the sums and counts of the
+    measures.  Partial aggregation on every partition reduces a hot key to one
+    row per partition before anything is shuffled, and only these rows meet
+    the dimension.  Unused columns are pruned by the optimizer."""
+    return fact.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("energy_consumed_kwh").alias("energy"),
+        F.count("energy_consumed_kwh").alias("energy_n"),
+        F.sum("charging_cost_usd").alias("cost"),
+        F.count("charging_cost_usd").alias("cost_n"),
+        F.sum(F.col("charging_duration_min").cast(DecimalType(20, 0))).alias("minutes"),
+        F.count("charging_duration_min").alias("minutes_n"),
+    )
+
+
+def _total(name: str) -> Column:
+    return F.sum(name).cast(TOTAL)
+
+
+def _mean(total: str, n: str) -> Column:
+    return mean_from_totals(F.sum(total), F.sum(n), 2, TOTAL)
+
+
+def _sessions() -> Column:
+    return F.sum("n").cast("bigint")
+
+
+def _month_order() -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in ("year", "month", "location_city")]
+
+
 def monthly_energy_by_city(wh: Tables, rows: Mapping[str, int] | None = None) -> DataFrame:
     """Energy delivered and session count per (year, month, city)."""
-    fact = fact_with_month(wh)
     return (
-        fact.join(_station(wh, rows, "location_city"), "station_key")
+        per_key(fact_with_month(wh), ["station_key", "year", "month"])
+        .join(_station(wh, rows, "location_city"), "station_key")
         .groupBy("year", "month", "location_city")
-        .agg(exact_sum("energy_consumed_kwh").alias("total_energy_kwh"), F.count(F.lit(1)).alias("sessions_count"))
-        .orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last(), F.col("location_city").asc_nulls_last())
+        .agg(_total("energy").alias("total_energy_kwh"), _sessions().alias("sessions_count"))
+        .orderBy(*_month_order())
     )
 
 
 def monthly_cost_by_user_type(wh: Tables, rows: Mapping[str, int] | None = None) -> DataFrame:
-    """Mean and total cost and session count per (year, month, user type).
-
-    The fact is first reduced to one row per (user_key, year, month) on every
-    partition, so a large user dimension meets only the reduced rows.
-    """
-    fact = fact_with_month(wh)
-    per_user = fact.groupBy("user_key", "year", "month").agg(
-        F.sum("charging_cost_usd").alias("cost"),
-        F.count("charging_cost_usd").alias("cost_n"),
-        F.count(F.lit(1)).alias("n"),
-    )
+    """Mean and total cost and session count per (year, month, user type)."""
     users = sized(wh["dim_user"].select("user_key", "user_type"), _rows(rows, "dim_user"))
-    total = F.sum("cost")
     return (
-        per_user.join(users, "user_key")
+        per_key(fact_with_month(wh), ["user_key", "year", "month"])
+        .join(users, "user_key")
         .groupBy("year", "month", "user_type")
         .agg(
-            F.round(F.try_divide(total, F.sum("cost_n")), 2).cast(DecimalType(18, 2)).alias("avg_cost_usd"),
-            total.cast(DecimalType(18, 2)).alias("total_cost_usd"),
-            F.sum("n").alias("sessions_count"),
+            _mean("cost", "cost_n").alias("avg_cost_usd"),
+            _total("cost").alias("total_cost_usd"),
+            _sessions().alias("sessions_count"),
         )
         .orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last(), F.col("user_type").asc_nulls_last())
     )
@@ -130,10 +154,10 @@ def top_stations_by_energy(wh: Tables, k: int = 10, rows: Mapping[str, int] | No
     """The ``k`` (station_id, city) pairs with the most energy, across charger
     types; ties broken by station_id, then city."""
     return (
-        wh["fact_charging_sessions"]
+        per_key(wh["fact_charging_sessions"], ["station_key"])
         .join(_station(wh, rows, "station_id", "location_city"), "station_key")
         .groupBy("station_id", "location_city")
-        .agg(exact_sum("energy_consumed_kwh").alias("total_energy_kwh"), F.count(F.lit(1)).alias("sessions_count"))
+        .agg(_total("energy").alias("total_energy_kwh"), _sessions().alias("sessions_count"))
         .orderBy(
             F.col("total_energy_kwh").desc_nulls_first(),
             F.col("station_id").asc_nulls_last(),
@@ -162,10 +186,10 @@ def energy_by_battery_bucket(wh: Tables, rows: Mapping[str, int] | None = None)
     """Mean energy per session and session count by battery band."""
     vehicles = sized(wh["dim_vehicle"].select("vehicle_key", "battery_capacity_kwh"), _rows(rows, "dim_vehicle"))
     return (
-        wh["fact_charging_sessions"]
+        per_key(wh["fact_charging_sessions"], ["vehicle_key"])
         .join(vehicles, "vehicle_key")
         .groupBy(battery_bucket(F.col("battery_capacity_kwh")).alias("battery_bucket"))
-        .agg(exact_mean("energy_consumed_kwh").alias("avg_energy_kwh"), F.count(F.lit(1)).alias("sessions_count"))
+        .agg(_mean("energy", "energy_n").alias("avg_energy_kwh"), _sessions().alias("sessions_count"))
         .orderBy(F.col("battery_bucket").asc_nulls_last())
     )
 
@@ -175,10 +199,10 @@ def energy_by_temperature(wh: Tables, rows: Mapping[str, int] | None = None) ->
     away from zero to a tenth of a degree."""
     env = sized(wh["dim_environment"], _rows(rows, "dim_environment"))
     return (
-        wh["fact_charging_sessions"]
+        per_key(wh["fact_charging_sessions"], ["environment_key"])
         .join(env, "environment_key")
         .groupBy(F.round("temperature_c", 1).cast(DecimalType(5, 1)).alias("temp_rounded"))
-        .agg(exact_mean("energy_consumed_kwh").alias("avg_energy_kwh"), F.count(F.lit(1)).alias("sessions_count"))
+        .agg(_mean("energy", "energy_n").alias("avg_energy_kwh"), _sessions().alias("sessions_count"))
         .orderBy(F.col("temp_rounded").asc_nulls_last())
     )
 
@@ -186,19 +210,18 @@ def energy_by_temperature(wh: Tables, rows: Mapping[str, int] | None = None) ->
 def sessions_by_daypart(wh: Tables, rows: Mapping[str, int] | None = None) -> DataFrame:
     """Session count, mean duration and mean cost per daypart label, busiest first.
 
-    The daypart is not monotonic in the time key, so this report joins the
-    fact with the time dimension; only three fact columns are shuffled.
+    The daypart is not monotonic in the time key, so the fact, reduced to one
+    row per time key, meets the time dimension on time_key.
     """
     times = sized(wh["dim_time"].select("time_key", "time_of_day"), _rows(rows, "dim_time"))
     return (
-        wh["fact_charging_sessions"]
-        .select("time_key", "charging_duration_min", "charging_cost_usd")
+        per_key(wh["fact_charging_sessions"], ["time_key"])
         .join(times, "time_key")
         .groupBy("time_of_day")
         .agg(
-            F.count(F.lit(1)).alias("sessions_count"),
-            exact_mean_int("charging_duration_min").alias("avg_duration_min"),
-            exact_mean("charging_cost_usd").alias("avg_cost_usd"),
+            _sessions().alias("sessions_count"),
+            _mean("minutes", "minutes_n").alias("avg_duration_min"),
+            _mean("cost", "cost_n").alias("avg_cost_usd"),
         )
         .orderBy(F.col("sessions_count").desc_nulls_first(), F.col("time_of_day").asc_nulls_last())
     )
@@ -206,12 +229,12 @@ def sessions_by_daypart(wh: Tables, rows: Mapping[str, int] | None = None) -> Da
 
 def monthly_revenue_by_city(wh: Tables, n: int = 100, rows: Mapping[str, int] | None = None) -> DataFrame:
     """Cost total per (year, month, city), the first ``n`` groups in key order."""
-    fact = fact_with_month(wh)
     return (
-        fact.join(_station(wh, rows, "location_city"), "station_key")
+        per_key(fact_with_month(wh), ["station_key", "year", "month"])
+        .join(_station(wh, rows, "location_city"), "station_key")
         .groupBy("year", "month", "location_city")
-        .agg(exact_sum("charging_cost_usd").alias("monthly_revenue"))
-        .orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last(), F.col("location_city").asc_nulls_last())
+        .agg(_total("cost").alias("monthly_revenue"))
+        .orderBy(*_month_order())
         .limit(n)
     )
 
@@ -305,25 +328,20 @@ def station_hourly_utilization(wh: Tables, rows: Mapping[str, int] | None = None
     """Sessions, energy and mean duration per station and hour of day of the
     start, across cities and charger types: when each station is busiest.
 
-    The hour is not monotonic in the time key, so the fact meets the time
-    dimension on time_key (a shuffle of four narrow fact columns when the
-    time dimension is too large to broadcast); the station dimension is
-    broadcast when small and aggregation is partial on every partition.
+    The hour is not monotonic in the time key, so the fact, reduced to one row
+    per (station_key, time_key), meets the time dimension on time_key; the
+    station dimension is broadcast when small.
     """
-    times = sized(
-        wh["dim_time"].select("time_key", F.hour("start_time").alias("hour")), _rows(rows, "dim_time")
-    )
-    per_station = _station(wh, rows, "station_id")
+    times = sized(wh["dim_time"].select("time_key", F.hour("start_time").alias("hour")), _rows(rows, "dim_time"))
     return (
-        wh["fact_charging_sessions"]
-        .select("station_key", "time_key", "energy_consumed_kwh", "charging_duration_min")
+        per_key(wh["fact_charging_sessions"], ["station_key", "time_key"])
         .join(times, "time_key")
-        .join(per_station, "station_key")
+        .join(_station(wh, rows, "station_id"), "station_key")
         .groupBy("station_id", "hour")
         .agg(
-            F.count(F.lit(1)).alias("sessions_count"),
-            exact_sum("energy_consumed_kwh").alias("total_energy_kwh"),
-            exact_mean_int("charging_duration_min").alias("avg_duration_min"),
+            _sessions().alias("sessions_count"),
+            _total("energy").alias("total_energy_kwh"),
+            _mean("minutes", "minutes_n").alias("avg_duration_min"),
         )
         .orderBy(F.col("station_id").asc_nulls_last(), "hour")
     )
