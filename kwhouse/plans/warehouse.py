@@ -34,7 +34,7 @@ from kwhouse.operators.facts import load_fact_elt, load_fact_etl
 from kwhouse.operators.reports import month_key_ranges
 from kwhouse.session import ensure_checkpoint_dir, store_root
 from kwhouse.sources.fingerprint import input_fingerprint
-from kwhouse.sources.store import Entry, TableStore, read_versioned
+from kwhouse.sources.store import Entry, TableStore, file_listing, read_versioned
 from kwhouse.sources.tables import read_staging, table_path
 
 ETL_JOB = "etl_warehouse_load"
@@ -100,6 +100,18 @@ def _open(spark: SparkSession, entries: Mapping[str, Entry], elt: bool = False)
     return Warehouse(tables, rows)
 
 
+def _spread(spark: SparkSession, entry: Entry, df: DataFrame) -> DataFrame:
+    """``df`` read from ``entry``, spread over the cores when the table was
+    written in fewer files than there are cores (a small input read as one
+    task would otherwise keep every later stage in one task).  Large tables
+    are written in many files and are read as they are."""
+    cores = spark.sparkContext.defaultParallelism
+    files = [name for name, _ in (file_listing(spark, entry.path) or ()) if name.endswith(".parquet")]
+    if entry.row_count > 0 and 0 < len(files) < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _write_all(store: TableStore, version: str, frames: Mapping[str, DataFrame], rows: Mapping[str, int]) -> dict[str, Entry]:
     """Write independent tables from parallel threads."""
     with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
@@ -114,7 +126,7 @@ def run_etl_load(spark: SparkSession, staging: DataFrame, store: TableStore, fin
     # Cleaned staging is a table of the load; writing it first also cuts the
     # lineage, and its six consumers read only the Parquet columns they need.
     cleaned_entry = store.write(CLEANED_STAGING, cleaning.etl_clean(staging), version)
-    cleaned = read_versioned(spark, cleaned_entry.path, schemas.STAGING)
+    cleaned = _spread(spark, cleaned_entry, read_versioned(spark, cleaned_entry.path, schemas.STAGING))
     keyed = build_dimensions(cleaned, "etl")
     dims = {n: k.frame for n, k in keyed.items()}
     rows = {n: k.rows for n, k in keyed.items()}
@@ -138,7 +150,7 @@ def run_elt_load(spark: SparkSession, staging: DataFrame, store: TableStore, fin
     ensure_checkpoint_dir(spark)
     version = store.new_version()
     filtered_entry = store.write(FILTERED_STAGING, cleaning.elt_filter(staging), version)
-    filtered = read_versioned(spark, filtered_entry.path, schemas.STAGING)
+    filtered = _spread(spark, filtered_entry, read_versioned(spark, filtered_entry.path, schemas.STAGING))
     keyed = build_dimensions(filtered, "elt")
     dims = {n: k.frame for n, k in keyed.items()}
     rows = {n: k.rows for n, k in keyed.items()}

@@ -140,7 +140,7 @@ class TableStore:
         ever gains files, so an unchanged file listing means unchanged
         contents and the previous answer is reused without a Spark job.
         """
-        listing = _listing(self.spark, self.log_path)
+        listing = file_listing(self.spark, self.log_path)
         cached = _CURRENT_CACHE.get(self.log_path)
         if listing is not None and cached is not None and cached[0] == listing:
             return dict(cached[1])
@@ -185,7 +185,7 @@ class TableStore:
 _CURRENT_CACHE: dict[str, tuple[tuple, dict[str, Entry]]] = {}
 
 
-def _listing(spark: SparkSession, path: str) -> tuple | None:
+def file_listing(spark: SparkSession, path: str) -> tuple | None:
     """Sorted (name, size) of the files under ``path``; () when it does not
     exist, None when the file system cannot be listed from this client."""
     try:
