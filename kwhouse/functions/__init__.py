@@ -2,9 +2,9 @@
 rounding, exact means and the null-tolerant delete predicate."""
 
 from kwhouse.functions.numeric import (
-    exact_mean_int,
     cost_rule,
     exact_mean,
+    exact_mean_int,
     exact_sum,
     keep_unless,
     mean_from_totals,

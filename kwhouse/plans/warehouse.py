@@ -86,8 +86,6 @@ class Warehouse:
 def _schema(name: str):
     if name in schemas.WAREHOUSE_SCHEMAS:
         return schemas.WAREHOUSE_SCHEMAS[name]
-    if name == "fact_charging_sessions_elt":
-        return schemas.FACT_ELT
     return EXTRA_SCHEMAS[name]
 
 
