@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 import kwhouse
+from kwhouse.operators.joins import sized
 from kwhouse.session import ensure_checkpoint_dir
 
 # Rows handed to a function at a time.  Arrow batches hold up to ten thousand
@@ -61,3 +62,10 @@ def ragged(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     np.cumsum([len(x) for x in arrays], out=offsets[1:])
     values = np.concatenate(arrays) if arrays else np.zeros(0)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=kind))
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``.  The ids are
+    counted first and broadcast only if they are few."""
+    ids = materialize(dropped.select("doc_id").distinct())
+    return docs.join(sized(ids, ids.count()), "doc_id", "left_anti").select(docs.columns)
