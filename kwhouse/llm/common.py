@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 import kwhouse
 from kwhouse.operators.joins import sized
-from kwhouse.session import ensure_checkpoint_dir
+from kwhouse.session import ensure_checkpoint_dir, work_root
 
 # Rows handed to a function at a time.  Arrow batches hold up to ten thousand
 # rows; slices keep the Python objects of long texts few.
@@ -28,6 +29,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+class Steps:
+    """Intermediate tables that are removed once later ones are written.  They
+    take less room than checkpoints and lie in the shared work folder."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.folder = f"{work_root(spark)}/steps/{uuid.uuid4().hex}"
+
+    def write(self, name: str, frame: DataFrame) -> DataFrame:
+        frame.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(frame.schema).parquet(f"{self.folder}/{name}")
+
+    def remove(self) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def share_package(frame: DataFrame) -> None:
     """Let Python workers import this package from where the application did,
     unless the session names a path of its own."""

@@ -22,9 +22,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kwhouse.llm.common import WHITESPACE, map_slices, materialize, utf8
+from kwhouse.llm.common import WHITESPACE, Steps, map_slices, materialize, utf8
 
 WINDOW = 50  # words
 ANCHOR = 8  # words
@@ -92,6 +93,20 @@ def blocks(words: np.ndarray, window: int = WINDOW, anchor: int = ANCHOR) -> tup
     return least[starts], mix(passages + sizes.astype(np.uint64)), starts, sizes
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the compressed text, to halve what a shuffle writes."""
+
+    def run(batch: pa.RecordBatch) -> dict:
+        pack = zstandard.ZstdCompressor(3).compress
+        return {"doc_id": batch["doc_id"], "packed": pa.array([pack(x or b"") for x in utf8(batch["text"])], pa.binary())}
+
+    return map_slices(docs.select("doc_id", "text"), run, "doc_id long, packed binary")
+
+
+def unpacked(column: pa.Array) -> list[bytes]:
+    return [*map(zstandard.ZstdDecompressor().decompress, column.to_pylist())]
+
+
 def _rows(batch: pa.RecordBatch, parts: list[tuple[np.ndarray, ...]], names: tuple[str, ...]) -> dict:
     """Columns ``names`` of all rows' parts, with each row's ``doc_id``."""
     counts = [len(x[0]) for x in parts]
@@ -115,11 +130,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         parts = [blocks(word_hashes(x), window) for x in utf8(batch["text"])]
         return _rows(batch, parts, ("anchor", "passage", "start", "windows"))
 
-    texts = docs.select("doc_id", "text")
     schema = "doc_id long, anchor long, passage long, start long, windows long"
-    every = materialize(map_slices(texts, cut, schema))
+    steps = Steps(docs.sparkSession)
+    every = steps.write("blocks", map_slices(docs.select("doc_id", "text"), cut, schema))
     shared = every.groupBy("anchor").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     near = materialize(every.join(shared.where("first_id < last_id").select("anchor"), "anchor"))
+    steps.remove()
     factors = materialize(_copied(near, "anchor", "passage").select("doc_id", "start", "windows"))
 
     # Borders: blocks seen first here, beside another block with their anchor.
@@ -132,7 +148,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def expand(batch: pa.RecordBatch) -> dict:
         parts = []
-        for text, there in zip(utf8(batch["text"]), batch["borders"].to_pylist(), strict=True):
+        for text, there in zip(unpacked(batch["packed"]), batch["borders"].to_pylist(), strict=True):
             words = word_hashes(text)
             places = np.concatenate([np.arange(x["start"], x["start"] + x["windows"]) for x in there])
             places = places[places <= len(words) - window]
@@ -140,8 +156,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return _rows(batch, parts, ("hash_a", "hash_b", "start"))
 
     schema = "doc_id long, hash_a long, hash_b long, start long"
-    windows = materialize(map_slices(texts.join(borders, "doc_id"), expand, schema))
-    singles = _copied(windows, "hash_a", "hash_b").select("doc_id", "start", F.lit(1).cast("long").alias("windows"))
+    steps = Steps(docs.sparkSession)
+    windows = steps.write("windows", map_slices(packed(docs).join(borders, "doc_id"), expand, schema))
+    singles = materialize(_copied(windows, "hash_a", "hash_b").select("doc_id", "start", F.lit(1).cast("long").alias("windows")))
+    steps.remove()
     return factors.union(singles).select("doc_id", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
 
 
@@ -159,7 +177,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def drop(batch: pa.RecordBatch) -> dict:
         counts, removed, texts = [], [], []
-        for text, there in zip(utf8(batch["text"]), batch["spans"].to_pylist(), strict=True):
+        for text, there in zip(unpacked(batch["packed"]), batch["spans"].to_pylist(), strict=True):
             words = (text or b"").split()
             steps = np.zeros(len(words) + 1, np.int64)
             for span in there or ():
@@ -174,7 +192,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             "n_removed": pa.array(removed, pa.int64()), "text": pa.array(texts, pa.binary()).cast(pa.string()),
         }
 
-    found = docs.select("doc_id", "text").join(spans, "doc_id", "left")
+    found = packed(docs).join(spans, "doc_id", "left")
     return map_slices(found, drop, "doc_id long, n_words long, n_removed long, text string")
 
 
