@@ -196,7 +196,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     linked = groups.join(points, "bits")
     heads = linked.groupBy("component").agg(F.min("first_id").alias("head"))
     heads = linked.join(heads, "component").select("bits", "head")
-    component = points.join(heads, "bits", "left").select("bits", F.coalesce("head", "first_id").alias("component_id"))
+    # Stored, so that the last join can split a fingerprint that many copies have.
+    component = materialize(
+        points.join(heads, "bits", "left").select("bits", F.coalesce("head", "first_id").alias("component_id"))
+    )
     return found.join(component, "bits").select("doc_id", "bits", "component_id")
 
 
