@@ -116,9 +116,10 @@ def _rows(batch: pa.RecordBatch, parts: list[tuple[np.ndarray, ...]], names: tup
 
 
 def _copied(rows: DataFrame, *key: str) -> DataFrame:
-    """The rows whose key a document with a smaller ``doc_id`` has too."""
+    """The rows whose key a document with a smaller ``doc_id`` has too.  The
+    shared keys are stored first, so that the join can split a frequent one."""
     first = rows.groupBy(*key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    first = first.where("first_id < last_id").drop("last_id")
+    first = materialize(first.where("first_id < last_id").drop("last_id"))
     return rows.join(first, list(key)).where("doc_id > first_id").drop("first_id")
 
 
