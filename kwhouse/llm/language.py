@@ -22,7 +22,7 @@ from kwhouse.llm.common import map_slices, share_package
 SIZES = (1, 2, 3, 4)  # letters in an n-gram
 SLOTS = 1 << 14  # n-grams are hashed to so many
 SAMPLE_ROWS = 500  # training texts of each language
-MAX_LANGUAGES = 200  # the most frequent ones
+MAX_LANGUAGES = 100  # the most frequent ones
 LANDMARKS = 256
 RIDGE = 1e-3
 MULTIPLIER = 0x9E3779B1
@@ -61,18 +61,22 @@ class LanguageModel:
         return np.clip((kernel @ self.weights + 1) / 2, 0, 1)
 
 
-def fit_kernel_ridge(rows: np.ndarray, labels: list[str]) -> LanguageModel:
-    """Fit one ridge regression for each label on the Nystrom features."""
+def fit_kernel_ridge(sets: np.ndarray, labels: list[str]) -> LanguageModel:
+    """Fit one ridge regression for each label on the Nystrom features.
+    ``sets`` has the n-gram sets as rows of bits; they are spread out in parts,
+    so that memory follows the number of landmarks."""
     languages = sorted(set(labels))
-    places = {x: np.flatnonzero([y == x for y in labels]) for x in languages}
-    share = max(1, LANDMARKS // max(1, len(languages)))
-    chosen = np.concatenate([p[:share] for p in places.values()]) if languages else np.zeros(0, int)
-    rows = normalized(rows).astype(np.float64)
-    landmarks = rows[chosen]
-    values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
+    places = [np.flatnonzero([y == x for y in labels]) for x in languages]
+    share = max(1, LANDMARKS // len(languages))
+    chosen = np.concatenate([p[:share] for p in places])
+    spread = lambda part: normalized(np.unpackbits(part, axis=1).astype(np.float32))
+    landmarks = spread(sets[chosen])
+    parts = np.array_split(sets, 1 + len(sets) // 256)
+    kernel = np.concatenate([spread(part) @ landmarks.T for part in parts]).astype(np.float64)
+    values, vectors = np.linalg.eigh(kernel[chosen])
     kept = values > 1e-8 * max(values.max(initial=0), 1)
     project = vectors[:, kept] / np.sqrt(values[kept])
-    features = rows @ landmarks.T @ project
+    features = kernel @ project
     wanted = np.where(np.array(labels)[:, None] == np.array(languages)[None, :], 1.0, -1.0)
     # Rows count so that each side of a regression weighs the same.
     weights = []
@@ -81,7 +85,7 @@ def fit_kernel_ridge(rows: np.ndarray, labels: list[str]) -> LanguageModel:
         count = np.where(own, 0.5 / max(own.sum(), 1), 0.5 / max((~own).sum(), 1))
         left = features.T @ (features * count[:, None]) + RIDGE * np.eye(features.shape[1])
         weights.append(project @ np.linalg.solve(left, features.T @ (count * wanted[:, k])))
-    return LanguageModel(languages, landmarks.astype(np.float32), np.array(weights).T.astype(np.float32))
+    return LanguageModel(languages, landmarks, np.array(weights).T.astype(np.float32))
 
 
 def train(labelled: DataFrame) -> LanguageModel | None:
@@ -107,8 +111,8 @@ def train(labelled: DataFrame) -> LanguageModel | None:
 
     rows = map_slices(sample.select("doc_id", "lang", "text"), run, "doc_id long, lang string, ngrams binary")
     found = sorted((r.lang, r.doc_id or 0, bytes(r.ngrams)) for r in rows.limit(2 * SAMPLE_ROWS * len(sizes)).collect())
-    sets = np.unpackbits(np.frombuffer(b"".join(r[2] for r in found), np.uint8).reshape(len(found), -1), axis=1)
-    return fit_kernel_ridge(sets.astype(np.float32), [r[0] for r in found])
+    sets = np.frombuffer(b"".join(r[2] for r in found), np.uint8).reshape(len(found), -1)
+    return fit_kernel_ridge(sets, [r[0] for r in found]) if found else None
 
 
 def has_letter(text: str) -> Column:
