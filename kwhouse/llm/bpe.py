@@ -9,9 +9,9 @@ each merge (u, v) -> uv adds one gadget to the automaton:
 * every state with an arc ``u`` gains an arc ``uv``;
 * ``uv`` leads where ``v`` led before the merge.
 
-A state's arcs are stored as what the gadgets changed.  For each token that is
-its right spine (itself, its right part, that one's right part ...) and its
-left spine, each with the merge that absorbed the part.  An arc from ``s`` to
+A state's arcs are stored as what the gadgets changed: each token's two parts
+and the merge that joined them.  The right spine of a token is itself, its right
+part, that one's right part and so on; the left spine is its mirror image.  An arc from ``s`` to
 ``t`` is missing exactly if a merge joins a part on the right spine of ``s`` to
 a part on the left spine of ``t`` before either has been absorbed.
 
@@ -39,9 +39,9 @@ from kwhouse.llm.common import map_slices, ragged
 SPLIT = "'s|'t|'re|'ve|'m|'ll|'d| ?[{0}]+| ?[{1}]+| ?[^{2}{0}{1}]+|[{2}]+(?![^{2}])|[{2}]+"
 CLASSES = (r"\p{L}", r"\p{N}", r"\p{White_Space}")
 NEVER = 1 << 60  # the merge that absorbs a whole token
-CACHED_WORDS = 400_000  # words whose tokens a worker remembers
-KNOWN_ARCS = 500_000  # arcs whose presence a worker remembers
-CACHED_BYTES = 64  # longer words are encoded anew each time
+CACHED_WORDS = 150_000  # words in each of the two halves of a worker's memory
+KNOWN_ARCS = 200_000  # arcs whose presence a worker remembers
+CACHED_LETTERS = 64  # longer words are encoded anew each time
 
 
 def byte_letters() -> dict[str, int]:
@@ -59,8 +59,7 @@ class TokenAutomaton:
     labels: list[bytes]
     special: dict[str, int]
     merged: dict[int, int] = field(default_factory=dict)  # pair of ids -> merge number
-    left: dict[int, tuple] = field(default_factory=dict)  # id -> ((part, absorbed by), ...)
-    right: dict[int, tuple] = field(default_factory=dict)
+    parts: dict[int, tuple[int, int, int]] = field(default_factory=dict)  # id -> left, right, merge number
     arcs: dict[int, int] = field(default_factory=dict)  # trie node and byte -> trie node
     ends: list[int] = field(default_factory=lambda: [-1])  # trie node -> token id
     shorter: dict[int, int] = field(default_factory=dict)  # id -> longest token that starts it
@@ -79,23 +78,25 @@ class TokenAutomaton:
 
     def add_merge(self, number: int, u: int, v: int, uv: int) -> None:
         """Add the gadget of one merge."""
-        if u not in self.left or v not in self.left or not self.follows(u, v):
+        if u not in self.parts or v not in self.parts or not self.follows(u, v):
             return  # the pair never arises, so the merge never applies
-        absorbed = lambda spine: tuple((x, min(at, number)) for x, at in spine)
-        self.left[uv] = ((uv, NEVER), *absorbed(self.left[u]))
-        self.right[uv] = ((uv, NEVER), *absorbed(self.right[v]))
+        self.parts[uv] = (u, v, number)
         self.merged[u << 32 | v] = number
         self.add_token(uv)
 
     def follows(self, s: int, t: int) -> bool:
         """Whether state ``s`` has an arc ``t``.  Merges go from left to right,
         so one across the border comes before its like inside ``t``."""
-        merged = self.merged
-        for x, x_absorbed in self.right[s]:
-            for y, y_absorbed in self.left[t]:
+        merged, parts = self.merged, self.parts
+        x, x_absorbed = s, NEVER
+        while x >= 0:
+            y, y_absorbed = t, NEVER
+            while y >= 0:
                 number = merged.get(x << 32 | y)
                 if number is not None and number < x_absorbed and number <= y_absorbed:
                     return False
+                y, _, y_absorbed = parts[y]
+            _, x, x_absorbed = parts[x]
         return True
 
     def longest(self, word: bytes, start: int) -> int:
@@ -168,12 +169,12 @@ def compile_automaton(path: str) -> TokenAutomaton:
     automaton = TokenAutomaton(labels, special)
     for letter in letters:
         token = vocab[letter]
-        automaton.left[token] = automaton.right[token] = ((token, NEVER),)
+        automaton.parts[token] = (-1, -1, NEVER)
         automaton.add_token(token)
     for number, merge in enumerate(model["merges"]):
         u, v = merge.split(" ") if isinstance(merge, str) else merge
         automaton.add_merge(number, vocab[u], vocab[v], vocab[u + v])
-    automaton.shorter = {t: automaton.longest(labels[t][:-1], 0) for t in automaton.left}
+    automaton.shorter = {t: automaton.longest(labels[t][:-1], 0) for t in automaton.parts}
     return automaton
 
 
@@ -188,20 +189,25 @@ def word_splitters() -> tuple:
 
 
 class Encoder(dict):
-    """Encodes texts; remembers the tokens of short words up to a bound."""
+    """Encodes texts and remembers the tokens of short words.  When full, the
+    newer half of the memory becomes the older one, from which words that
+    come up again are taken over; the rest is forgotten."""
 
     def __init__(self, automaton: TokenAutomaton) -> None:
         super().__init__()
         self.automaton = automaton
+        self.older: dict[str, tuple[int, ...]] = {}
         self.basic_words, self.any_words = word_splitters()
         names = sorted(automaton.special, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        data = word.encode("utf-8")
-        tokens = self.automaton.encode_word(data)
-        if len(data) <= CACHED_BYTES:
+        tokens = self.older.get(word)
+        if tokens is None:
+            tokens = self.automaton.encode_word(word.encode("utf-8"))
+        if len(word) <= CACHED_LETTERS:
             if len(self) >= CACHED_WORDS:
+                self.older = self.copy()
                 self.clear()
             self[word] = tokens
         return tokens
