@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 import kwhouse
-from kwhouse.operators.joins import sized
 from kwhouse.session import ensure_checkpoint_dir, work_root
 
-# Rows handed to a function at a time.  Arrow batches hold up to ten thousand
-# rows; slices keep the Python objects of long texts few.
+# Rows in an Arrow batch, and rows handed to a function at a time.  Both keep
+# the copies of long texts few.
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1024
 SLICE_ROWS = 256
 
 # ASCII white space, the separators of plain words.
@@ -48,9 +49,12 @@ class Steps:
 
 def share_package(frame: DataFrame) -> None:
     """Let Python workers import this package from where the application did,
-    unless the session names a path of its own."""
+    and send them texts in small batches, unless the session says otherwise."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(kwhouse.__file__)))
     frame.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", root)
+    conf = frame.sparkSession.conf
+    if conf.get(BATCH_CONF, None) is None:
+        conf.set(BATCH_CONF, BATCH_ROWS)
 
 
 def map_slices(
@@ -83,7 +87,7 @@ def ragged(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``.  The ids are
-    counted first and broadcast only if they are few."""
+    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``, by a merge
+    join at every size, as the ids grow with the documents."""
     ids = materialize(dropped.select("doc_id").distinct())
-    return docs.join(sized(ids, ids.count()), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(ids.hint("merge"), "doc_id", "left_anti").select(docs.columns)
