@@ -235,10 +235,11 @@ def derive_daypart(dim_time: DataFrame) -> DataFrame:
 def derive_efficiency(fact: DataFrame) -> DataFrame:
     """Add ``charging_efficiency``: kWh per km when distance is above 0, else NULL.
 
-    Rounded half away from zero to six decimals.
+    Rounded half away from zero to six decimals, once: the quotient of whole
+    hundredths is exact.
     """
-    e, d = F.col("energy_consumed_kwh"), F.col("distance_driven_km")
-    eff = F.when(d > 0, F.round(e / d, 6)).cast(DecimalType(18, 6))
+    e, d = (100 * F.col(c) for c in ("energy_consumed_kwh", "distance_driven_km"))
+    eff = mean_from_totals(e.cast(DecimalType(20, 0)), d.cast("long"), 6, DecimalType(18, 6))
     return fact.withColumn("charging_efficiency", eff)
 
 

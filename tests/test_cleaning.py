@@ -145,6 +145,13 @@ def test_efficiency_and_outliers(spark):
     assert _col(kept, "session_key", "session_key") == [1, 2, 5]
 
 
+def test_efficiency_is_rounded_once(spark):
+    fact = spark.createDataFrame(
+        [(D("394.48"), D("1000.09"))], "energy_consumed_kwh decimal(8,2), distance_driven_km decimal(8,2)"
+    )
+    assert cleaning.derive_efficiency(fact).first().charging_efficiency == D("0.394444")
+
+
 def test_clean_first_pipeline_text_and_fill(spark):
     import datetime as dt
 
