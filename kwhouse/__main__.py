@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from kwhouse.plans import checks, ingest, reports, staging, streams, summaries, warehouse
+from kwhouse.plans import checks, ingest, reports, staging, streams, summaries, usage, warehouse
 
-MODULES = (staging, warehouse, reports, summaries, checks, ingest, streams)
+MODULES = (staging, warehouse, reports, summaries, checks, ingest, streams, usage)
 
 
 def jobs() -> dict:

@@ -3,24 +3,16 @@ rounding, exact means and the null-tolerant delete predicate."""
 
 from kwhouse.functions.numeric import (
     cost_rule,
-    exact_mean,
-    exact_mean_int,
-    exact_sum,
     keep_unless,
     mean_from_totals,
-    round_to,
     zero_if_null,
 )
 from kwhouse.functions.text import standardize, title_case
 
 __all__ = [
     "cost_rule",
-    "exact_mean",
-    "exact_mean_int",
-    "exact_sum",
     "keep_unless",
     "mean_from_totals",
-    "round_to",
     "standardize",
     "title_case",
     "zero_if_null",

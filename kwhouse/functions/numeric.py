@@ -18,11 +18,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def round_to(c: Column | str, dtype: DecimalType) -> Column:
-    """Round half away from zero to the type's scale, then store in the type."""
-    return F.round(_col(c), dtype.scale).cast(dtype)
-
-
 def zero_if_null(c: Column | str, dtype: DataType) -> Column:
     """NULL becomes zero of the column's own type."""
     return F.coalesce(_col(c), F.lit(0).cast(dtype))
@@ -52,11 +47,6 @@ def keep_unless(bad: Column) -> Column:
     return ~F.coalesce(bad, F.lit(False))
 
 
-def exact_sum(c: Column | str, dtype: DecimalType = DecimalType(18, 2)) -> Column:
-    """Exact decimal sum stored in ``dtype``."""
-    return F.sum(_col(c)).cast(dtype)
-
-
 def mean_from_totals(
     total: Column, n: Column, scale: int = 2, dtype: DecimalType = DecimalType(18, 2)
 ) -> Column:
@@ -73,16 +63,3 @@ def mean_from_totals(
     signed = F.when(units < 0, -q).otherwise(q)
     value = signed.cast(DecimalType(38, 0)) / F.lit(10**scale)
     return F.when(n > 0, value).cast(dtype)
-
-
-def exact_mean(c: Column | str, scale: int = 2, dtype: DecimalType = DecimalType(18, 2)) -> Column:
-    """Exact mean of the non-null values of a decimal column, rounded half away
-    from zero.  An empty group gives NULL."""
-    x = _col(c)
-    return mean_from_totals(F.sum(x), F.count(x), scale, dtype)
-
-
-def exact_mean_int(c: Column | str, scale: int = 2, dtype: DecimalType = DecimalType(18, 2)) -> Column:
-    """Exact mean of an integer column, rounded half away from zero."""
-    x = _col(c).cast(DecimalType(20, 0))
-    return mean_from_totals(F.sum(x), F.count(x), scale, dtype)

@@ -20,6 +20,10 @@ _MARK = "\ue000"
 # then upper form.
 _DIGRAPH_TITLE = "\u01c5\u01c8\u01cb\u01f2"
 _DIGRAPH_UPPER = "\u01c4\u01c7\u01ca\u01f1"
+# Symbols that have a case but are no letters: Roman numerals, circled letters
+# and the combining iota.  Private-use characters stand in for them meanwhile.
+_CASED_SYMBOLS = "".join(map(chr, [*range(0x2160, 0x2180), *range(0x24B6, 0x24EA), 0x345]))
+_STAND_INS = "".join(chr(0xE100 + i) for i in range(len(_CASED_SYMBOLS)))
 
 
 def _col(c: Column | str) -> Column:
@@ -31,12 +35,13 @@ def title_case(c: Column | str) -> Column:
 
     ``initcap`` starts words only after a space, so a marker and a space are
     put after every character that is not a letter or digit, ``initcap`` runs,
-    and the markers are taken out again.  All three steps are plain codegen
+    and the markers are taken out again.  All steps are plain codegen
     expressions.  NULL stays NULL, the empty string stays empty, idempotent.
     """
-    marked = F.regexp_replace(_col(c), r"([^\p{L}\p{Nd}])", "$1" + _MARK + " ")
+    shielded = F.translate(_col(c), _CASED_SYMBOLS, _STAND_INS)
+    marked = F.regexp_replace(shielded, r"([^\p{L}\p{Nd}])", "$1" + _MARK + " ")
     cased = F.replace(F.initcap(marked), F.lit(_MARK + " "), F.lit(""))
-    return F.translate(cased, _DIGRAPH_TITLE, _DIGRAPH_UPPER)
+    return F.translate(cased, _DIGRAPH_TITLE + _STAND_INS, _DIGRAPH_UPPER + _CASED_SYMBOLS)
 
 
 def trim_spaces(c: Column | str) -> Column:

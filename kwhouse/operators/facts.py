@@ -4,7 +4,8 @@ Each staging row yields one fact row per combination of matching members.  The
 station is matched on (station_id, city) whatever its charger type and the time
 member on (start, end) whatever its labels, so a station with two charger types
 multiplies its sessions; ``strict_grain=True`` also matches those columns,
-null-safely, giving at most one fact row per session.
+null-safely, giving at most one fact row per session.  Loaded facts also carry the session id
+and the start and end time of each row.
 
 Join strategy: the four small dimensions are broadcast when their row count is
 known and under ``broadcast_max_rows`` (otherwise adaptive execution decides at
@@ -25,7 +26,7 @@ from kwhouse.functions import standardize
 from kwhouse.operators.cleaning import duration_minutes, guard_measures
 from kwhouse.operators.joins import sized
 from kwhouse.operators.keys import Keyed, assign_keys_counted
-from kwhouse.schemas import FACT_COLUMNS
+from kwhouse.schemas import FACT_COLUMNS, SESSION_FACT_COLUMNS
 
 MEASURES = [
     "energy_consumed_kwh",
@@ -81,6 +82,8 @@ def _star_join(
             c("t.time_key").alias("time_key"),
             c("e.environment_key").alias("environment_key"),
             *[c(f"st.{m}").alias(m) for m in MEASURES],
+            c("t.start_time").alias("start_time"),
+            c("t.end_time").alias("end_time"),
         )
     )
 
@@ -88,7 +91,7 @@ def _star_join(
 def _number(fact: DataFrame, strict_grain: bool) -> Keyed:
     order = ["session_id"] if strict_grain else ["session_id", "station_key", "time_key"]
     keyed = assign_keys_counted(fact, "session_key", [F.col(o).asc_nulls_last() for o in order])
-    return Keyed(keyed.frame.select(*FACT_COLUMNS), keyed.rows)
+    return Keyed(keyed.frame.select(*SESSION_FACT_COLUMNS), keyed.rows)
 
 
 def fact_load_etl(
@@ -98,7 +101,7 @@ def fact_load_etl(
     dim_rows: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Fact of the clean-first load; see ``load_fact_etl``."""
-    return load_fact_etl(cleaned, dims, strict_grain, dim_rows).frame
+    return load_fact_etl(cleaned, dims, strict_grain, dim_rows).frame.select(*FACT_COLUMNS)
 
 
 def fact_load_elt(
@@ -107,7 +110,7 @@ def fact_load_elt(
     dim_rows: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Fact of the load-first load; see ``load_fact_elt``."""
-    return load_fact_elt(filtered, dims, dim_rows).frame
+    return load_fact_elt(filtered, dims, dim_rows).frame.select(*FACT_COLUMNS)
 
 
 def load_fact_etl(

@@ -73,8 +73,3 @@ def assign_keys_counted(df: DataFrame, key: str, order: Sequence[Column]) -> Key
         local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("bigint"), _POS_BITS)
         keyed = tagged.withColumn(key, (start + local + F.lit(1)).cast("bigint"))
     return Keyed(keyed.select(key, *df.columns), running)
-
-
-def assign_keys(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    """``assign_keys_counted`` without the count."""
-    return assign_keys_counted(df, key, order).frame

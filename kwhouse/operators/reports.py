@@ -5,13 +5,8 @@ partially aggregated on every partition), then joins the few reduced rows with
 the dimension and aggregates with exact decimal sums and means.  Small dimensions are broadcast
 when their written row count is under the bound (``kwhouse.operators.joins``).
 
-Placing a fact row in its month does not need the time dimension row by row:
-time keys are numbered in start-time order, so each month owns one contiguous
-range of keys.  ``with_month`` collects those ranges (one row per month, a
-bounded table), checks that they are disjoint and dense, and looks each fact
-row up in the broadcast range table, so the fact is never shuffled to meet the
-fact-sized time dimension.  If the check fails (a time dimension built some
-other way) it falls back to an ordinary join.
+Stored facts carry their start time (``session_facts``), so reports by month,
+day or hour never meet the time dimension, which is as large as the fact.
 """
 
 from __future__ import annotations
@@ -29,62 +24,13 @@ from kwhouse.operators.joins import sized
 Tables = Mapping[str, DataFrame]
 TOTAL = DecimalType(18, 2)
 
-# Months a calendar can hold in the range table before the lookup falls back
-# to a join (about 800 years).
-MAX_MONTH_RANGES = 10_000
-
-
 def _rows(rows: Mapping[str, int] | None, name: str) -> int | None:
     return (rows or {}).get(name)
 
 
-MONTH_RANGES = "dim_time_months"
-
-
-def month_key_ranges(dim_time: DataFrame) -> DataFrame:
-    """One row per (year, month): the lowest and highest time key and the
-    number of members.  A partial aggregate on every partition, so only one
-    row per month and partition is shuffled."""
-    return dim_time.groupBy("year", "month").agg(
-        F.min("time_key").alias("lo"), F.max("time_key").alias("hi"), F.count(F.lit(1)).alias("n")
-    )
-
-
-def month_ranges(dim_time: DataFrame, stored: DataFrame | None = None) -> DataFrame | None:
-    """Time-key range of every (year, month) as a small frame, or None when the
-    months do not own disjoint, gap-free key ranges.  ``stored`` is the
-    ``month_key_ranges`` table a load wrote next to the time dimension."""
-    ranges = stored if stored is not None else month_key_ranges(dim_time)
-    collected = ranges.limit(MAX_MONTH_RANGES + 1).collect()
-    if len(collected) > MAX_MONTH_RANGES:
-        return None
-    spans = sorted((r["lo"], r["hi"], r["n"]) for r in collected)
-    prev_hi = None
-    for lo, hi, n in spans:
-        if lo is None or hi - lo + 1 != n or (prev_hi is not None and lo <= prev_hi):
-            return None
-        prev_hi = hi
-    spark = dim_time.sparkSession
-    schema = "year int, month int, lo bigint, hi bigint"
-    return spark.createDataFrame([(r["year"], r["month"], r["lo"], r["hi"]) for r in collected], schema)
-
-
-def with_month(fact: DataFrame, dim_time: DataFrame, stored_ranges: DataFrame | None = None) -> DataFrame:
-    """Fact rows with the ``year`` and ``month`` of their time member; rows
-    whose time key has no member are dropped, as an inner join would."""
-    ranges = month_ranges(dim_time, stored_ranges)
-    if ranges is None:
-        t = dim_time.select("time_key", "year", "month")
-        return fact.join(t, "time_key")
-    r = F.broadcast(ranges).alias("r")
-    f = fact.alias("f")
-    joined = f.join(r, (F.col("f.time_key") >= F.col("r.lo")) & (F.col("f.time_key") <= F.col("r.hi")))
-    return joined.select("f.*", "r.year", "r.month")
-
-
 def fact_with_month(wh: Tables) -> DataFrame:
-    """The fact of ``wh`` with year and month, using stored ranges if present."""
-    return with_month(wh["fact_charging_sessions"], wh["dim_time"], wh.get(MONTH_RANGES))
+    """The fact of ``wh`` with the year and month in which each row starts."""
+    return wh["session_facts"].withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
 
 
 def _station(wh: Tables, rows, *cols: str) -> DataFrame:
@@ -268,20 +214,17 @@ def _first_facts(fact: DataFrame, n: int) -> DataFrame:
 
 
 def _hinted(df: DataFrame, method: str | None) -> DataFrame:
-    hints = {"nested_loop": "shuffle_replicate_nl", "merge": "merge", "hash": "shuffle_hash", "broadcast": "broadcast"}
+    hints = {"merge": "merge", "hash": "shuffle_hash", "broadcast": "broadcast"}
     if method is None:
         return df
     return df.hint(hints[method])
 
 
-JOIN_METHODS = ("nested_loop", "merge", "hash", "broadcast")
-
-
 def fact_user_vehicle_join(wh: Tables, n: int = 100, method: str | None = None) -> DataFrame:
     """session_key, user_id and vehicle_model of the first ``n`` fact rows.
 
-    ``method`` forces a join algorithm (``nested_loop``, ``merge``, ``hash``
-    or ``broadcast``) for comparing them; the result does not depend on it.
+    ``method`` forces a join algorithm (``merge``, ``hash`` or
+    ``broadcast``) for comparing them; the result does not depend on it.
     The ``n`` rows are taken before joining, which is equivalent because each
     fact row has exactly one user and one vehicle member.
     """
@@ -326,16 +269,10 @@ def session_by_key(fact: DataFrame, session_key: int = 1) -> DataFrame:
 
 def station_hourly_utilization(wh: Tables, rows: Mapping[str, int] | None = None) -> DataFrame:
     """Sessions, energy and mean duration per station and hour of day of the
-    start, across cities and charger types: when each station is busiest.
-
-    The hour is not monotonic in the time key, so the fact, reduced to one row
-    per (station_key, time_key), meets the time dimension on time_key; the
-    station dimension is broadcast when small.
-    """
-    times = sized(wh["dim_time"].select("time_key", F.hour("start_time").alias("hour")), _rows(rows, "dim_time"))
+    start, across cities and charger types: when each station is busiest."""
+    fact = wh["session_facts"].withColumn("hour", F.hour("start_time"))
     return (
-        per_key(wh["fact_charging_sessions"], ["station_key", "time_key"])
-        .join(times, "time_key")
+        per_key(fact, ["station_key", "hour"])
         .join(_station(wh, rows, "station_id"), "station_key")
         .groupBy("station_id", "hour")
         .agg(

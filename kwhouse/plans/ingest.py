@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kwhouse import schemas
 from kwhouse.operators.keys import Keyed
-from kwhouse.plans.warehouse import ETL_JOB, etl_store, etl_warehouse
+from kwhouse.plans.warehouse import ETL_JOB, SESSION_FACTS, etl_store, etl_warehouse
 from kwhouse.session import ensure_checkpoint_dir, store_root
 from kwhouse.sources import ingest
 from kwhouse.sources.fingerprint import input_fingerprint
@@ -75,7 +75,7 @@ def warehouse_clustered_layout(spark: SparkSession, folder: str) -> DataFrame:
     store = etl_store(spark, folder)
     rows = wh.rows["fact_charging_sessions"]
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fact = clustered(wh["fact_charging_sessions"], ["user_key", "vehicle_key"], rows, min_files=shuffle_partitions)
+    fact = clustered(wh[SESSION_FACTS], ["user_key", "vehicle_key", "session_key"], rows, min_files=shuffle_partitions)
     options = clustered_options(["session_key", "station_key", "time_key"])
     version = store.new_version()
     entry = store.write("fact_charging_sessions", fact, version, options=options, rows=rows)

@@ -23,7 +23,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from kwhouse import schemas
 from kwhouse.operators import cleaning
@@ -31,10 +30,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from kwhouse.operators.dimensions import build_dimensions
 from kwhouse.operators.facts import load_fact_elt, load_fact_etl
-from kwhouse.operators.reports import month_key_ranges
 from kwhouse.session import ensure_checkpoint_dir, store_root
 from kwhouse.sources.fingerprint import input_fingerprint
-from kwhouse.sources.store import Entry, TableStore, file_listing, read_versioned
+from kwhouse.sources.store import Entry, TableStore, read_versioned
 from kwhouse.sources.tables import read_staging, table_path
 
 ETL_JOB = "etl_warehouse_load"
@@ -47,18 +45,10 @@ CLEANED_STAGING = "staging_cleaned"
 FILTERED_STAGING = "staging_filtered"
 LOADED_PREFIX = "loaded_"
 
-MONTH_RANGES = "dim_time_months"
+# The published fact with the session id and times of each row.
+SESSION_FACTS = "session_facts"
 
 EXTRA_SCHEMAS = {
-    MONTH_RANGES: StructType(
-        [
-            StructField("year", IntegerType()),
-            StructField("month", IntegerType()),
-            StructField("lo", LongType()),
-            StructField("hi", LongType()),
-            StructField("n", LongType()),
-        ]
-    ),
     CLEANED_STAGING: schemas.STAGING,
     FILTERED_STAGING: schemas.STAGING,
     LOADED_PREFIX + "dim_vehicle": schemas.DIM_VEHICLE,
@@ -77,11 +67,6 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
-    @classmethod
-    def from_frames(cls, frames: Mapping[str, DataFrame]) -> Warehouse:
-        """Wrap in-memory frames (for example built by a test); counts them."""
-        return cls(dict(frames), {name: df.count() for name, df in frames.items()})
-
 
 def _schema(name: str):
     if name in schemas.WAREHOUSE_SCHEMAS:
@@ -95,21 +80,11 @@ def _open(spark: SparkSession, entries: Mapping[str, Entry], elt: bool = False)
         schema = schemas.FACT_ELT if (elt and name == "fact_charging_sessions") else _schema(name)
         tables[name] = read_versioned(spark, entry.path, schema)
         rows[name] = entry.row_count
+        if name == "fact_charging_sessions":
+            tables[SESSION_FACTS] = read_versioned(spark, entry.path, schemas.SESSION_FACT)
     return Warehouse(tables, rows)
 
 
-def _spread(spark: SparkSession, entry: Entry, df: DataFrame) -> DataFrame:
-    """``df`` read from ``entry``, spread over the cores when the table was
-    written in fewer files than there are cores (a small input read as one
-    task would otherwise keep every later stage in one task).  Large tables
-    are written in many files and are read as they are."""
-    cores = spark.sparkContext.defaultParallelism
-    files = [name for name, _ in (file_listing(spark, entry.path) or ()) if name.endswith(".parquet")]
-    if entry.row_count > 0 and 0 < len(files) < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _write_all(store: TableStore, version: str, frames: Mapping[str, DataFrame], rows: Mapping[str, int]) -> dict[str, Entry]:
     """Write independent tables from parallel threads."""
     with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
@@ -124,18 +99,13 @@ def run_etl_load(spark: SparkSession, staging: DataFrame, store: TableStore, fin
     # Cleaned staging is a table of the load; writing it first also cuts the
     # lineage, and its six consumers read only the Parquet columns they need.
     cleaned_entry = store.write(CLEANED_STAGING, cleaning.etl_clean(staging), version)
-    cleaned = _spread(spark, cleaned_entry, read_versioned(spark, cleaned_entry.path, schemas.STAGING))
+    cleaned = read_versioned(spark, cleaned_entry.path, schemas.STAGING)
     keyed = build_dimensions(cleaned, "etl")
     dims = {n: k.frame for n, k in keyed.items()}
     rows = {n: k.rows for n, k in keyed.items()}
     fact = load_fact_etl(cleaned, dims, dim_rows=rows)
     rows["fact_charging_sessions"] = fact.rows
-    frames = {
-        **dims,
-        "fact_charging_sessions": fact.frame,
-        MONTH_RANGES: month_key_ranges(dims["dim_time"]),
-    }
-    written = _write_all(store, version, frames, rows)
+    written = _write_all(store, version, {**dims, "fact_charging_sessions": fact.frame}, rows)
     written[CLEANED_STAGING] = cleaned_entry
     entries = store.commit(ETL_JOB, fingerprint, list(written.values()))
     return _open(spark, entries)
@@ -148,7 +118,7 @@ def run_elt_load(spark: SparkSession, staging: DataFrame, store: TableStore, fin
     ensure_checkpoint_dir(spark)
     version = store.new_version()
     filtered_entry = store.write(FILTERED_STAGING, cleaning.elt_filter(staging), version)
-    filtered = _spread(spark, filtered_entry, read_versioned(spark, filtered_entry.path, schemas.STAGING))
+    filtered = read_versioned(spark, filtered_entry.path, schemas.STAGING)
     keyed = build_dimensions(filtered, "elt")
     dims = {n: k.frame for n, k in keyed.items()}
     rows = {n: k.rows for n, k in keyed.items()}
@@ -156,26 +126,19 @@ def run_elt_load(spark: SparkSession, staging: DataFrame, store: TableStore, fin
     rows["fact_charging_sessions"] = fact.rows
     loaded_names = ("dim_vehicle", "dim_time", "fact_charging_sessions")
     frames, frame_rows = {}, {}
-    loaded_frames = {
-        **dims,
-        "fact_charging_sessions": fact.frame,
-        MONTH_RANGES: month_key_ranges(dims["dim_time"]),
-    }
-    for name, df in loaded_frames.items():
+    for name, df in {**dims, "fact_charging_sessions": fact.frame}.items():
         target = LOADED_PREFIX + name if name in loaded_names else name
         frames[target] = df
-        if name in rows:
-            frame_rows[target] = rows[name]
+        frame_rows[target] = rows[name]
     written = _write_all(store, version, frames, frame_rows)
     written[FILTERED_STAGING] = filtered_entry
     # Transform inside the warehouse: read the loaded tables back, repair, derive.
     loaded = {n: read_versioned(spark, e.path, _schema(n)) for n, e in written.items()}
+    loaded_fact = read_versioned(spark, written[LOADED_PREFIX + "fact_charging_sessions"].path, schemas.SESSION_FACT)
     final = {
         "dim_vehicle": cleaning.repair_battery(loaded[LOADED_PREFIX + "dim_vehicle"]),
         "dim_time": cleaning.derive_daypart(loaded[LOADED_PREFIX + "dim_time"]),
-        "fact_charging_sessions": cleaning.drop_outliers(
-            cleaning.derive_efficiency(loaded[LOADED_PREFIX + "fact_charging_sessions"])
-        ),
+        "fact_charging_sessions": cleaning.drop_outliers(cleaning.derive_efficiency(loaded_fact)),
     }
     # Repairs keep every vehicle and time member, so their counts are known.
     written.update(
@@ -211,11 +174,10 @@ def load_elt(spark: SparkSession, folder: str) -> Warehouse:
     return run_elt_load(spark, read_staging(spark, source), elt_store(spark, folder), _fingerprint(spark, source, ELT_JOB))
 
 
-ETL_TABLES = [*schemas.WAREHOUSE_TABLES, CLEANED_STAGING, MONTH_RANGES]
+ETL_TABLES = [*schemas.WAREHOUSE_TABLES, CLEANED_STAGING]
 ELT_TABLES = [
     *schemas.WAREHOUSE_TABLES,
     FILTERED_STAGING,
-    MONTH_RANGES,
     LOADED_PREFIX + "dim_vehicle",
     LOADED_PREFIX + "dim_time",
     LOADED_PREFIX + "fact_charging_sessions",

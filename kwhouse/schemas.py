@@ -138,6 +138,11 @@ FACT_FIELDS: list[tuple[str, object]] = [
 ]
 FACT = _struct(*FACT_FIELDS)
 FACT_COLUMNS = [name for name, _ in FACT_FIELDS]
+# The stored fact also keeps where each row comes from, so that reports by
+# calendar and session need no join with the time dimension, which is as large
+# as the fact.
+SESSION_FACT = _struct(*FACT_FIELDS, ("session_id", BIGINT), ("start_time", TS), ("end_time", TS))
+SESSION_FACT_COLUMNS = SESSION_FACT.names
 # The load-first fact carries a derived efficiency column.
 FACT_ELT = _struct(*FACT_FIELDS, ("charging_efficiency", dec(18, 6)))
 

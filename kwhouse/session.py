@@ -10,12 +10,13 @@ a cluster.
 from __future__ import annotations
 
 import hashlib
-import os
-from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
 ROOT_CONF = "spark.kwhouse.root"
+# Raised when a change alters what the jobs store.  Stores are kept per format,
+# so tables and stream state of an older one are never mixed with new ones.
+STORE_FORMAT = 2
 
 # Settings the jobs are designed for; a cluster's own values take precedence
 # when they are already set.
@@ -74,25 +75,8 @@ def work_root(spark: SparkSession) -> str:
     return folder.rstrip("/") + "/kwhouse"
 
 
-@lru_cache(maxsize=1)
-def code_version() -> str:
-    """Hash of the package source.  Stores are kept per code version, so a
-    changed pipeline never reuses tables, summaries or stream state that an
-    earlier version wrote."""
-    package = os.path.dirname(os.path.abspath(__file__))
-    digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(package)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                path = os.path.join(folder, name)
-                digest.update(os.path.relpath(path, package).encode("utf-8"))
-                with open(path, "rb") as fh:
-                    digest.update(fh.read())
-    return digest.hexdigest()[:12]
-
-
 def store_root(spark: SparkSession, purpose: str, source: str) -> str:
     """Folder of one store (e.g. the clean-first warehouse) fed by ``source``."""
-    key = f"{source.rstrip('/')}|{code_version()}"
+    key = f"{source.rstrip('/')}|{STORE_FORMAT}"
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
     return f"{work_root(spark)}/{purpose}/{digest}"

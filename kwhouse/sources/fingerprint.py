@@ -7,14 +7,15 @@ same input by the same pipeline version, instead of reloading it.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
 
 def input_fingerprint(spark: SparkSession, path: str, salt: str = "") -> str:
     """Hash of the path, salt and (name, size, modification time) of every file
-    under ``path``.  Falls back to the path alone when the file system cannot
-    be listed from this client."""
+    under ``path``.  An input that cannot be listed gets a new value each time,
+    so that nothing built from it earlier is taken as current."""
     parts = [path.rstrip("/"), salt]
     try:
         jvm = spark.sparkContext._jvm
@@ -27,5 +28,5 @@ def input_fingerprint(spark: SparkSession, path: str, salt: str = "") -> str:
             listing.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
         parts.extend(sorted(listing))
     except Exception:
-        pass
+        parts.append(uuid.uuid4().hex)
     return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()

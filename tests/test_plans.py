@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from kwhouse.operators import reports
 from kwhouse.plans import ingest
+from kwhouse.sources.fingerprint import input_fingerprint
 from kwhouse.plans.warehouse import etl_warehouse
 
 
@@ -23,7 +24,6 @@ def test_join_methods_agree_and_are_used(spark, data_dir):
     wh = etl_warehouse(spark, f"{data_dir}/sf0.001").tables
     expected = [tuple(r) for r in reports.fact_user_vehicle_join(wh).collect()]
     operators = {
-        "nested_loop": "CartesianProduct",
         "merge": "SortMergeJoin",
         "hash": "ShuffledHashJoin",
         "broadcast": "BroadcastHashJoin",
@@ -31,16 +31,18 @@ def test_join_methods_agree_and_are_used(spark, data_dir):
     for method, operator in operators.items():
         df = reports.fact_user_vehicle_join(wh, method=method)
         assert [tuple(r) for r in df.collect()] == expected
-        if method != "nested_loop":
-            assert operator in _plan(df), method
+        assert operator in _plan(df), method
 
 
-def test_month_lookup_does_not_shuffle_the_fact(spark, data_dir):
+def test_calendar_reports_do_not_read_the_time_dimension(spark, data_dir):
     wh = etl_warehouse(spark, f"{data_dir}/sf0.001")
-    df = reports.with_month(wh["fact_charging_sessions"], wh["dim_time"]).groupBy("year").count()
-    plan = _plan(df)
-    assert "BroadcastNestedLoopJoin" in plan
-    assert "SortMergeJoin" not in plan
+    for df in (
+        reports.monthly_energy_by_city(wh.tables, wh.rows),
+        reports.monthly_cost_by_user_type(wh.tables, wh.rows),
+        reports.station_hourly_utilization(wh.tables, wh.rows),
+    ):
+        plan = _plan(df)
+        assert "dim_time" not in plan and "time_key" not in plan and "NestedLoop" not in plan
 
 
 def test_reports_run_without_python_workers(spark, data_dir):
@@ -77,3 +79,8 @@ def test_broadcast_only_within_known_bounds(spark):
     unknown = fact.join(sized(small, None), "k")._jdf.queryExecution().logical().toString()
     over = fact.join(sized(small, big), "k")._jdf.queryExecution().logical().toString()
     assert "broadcast" not in unknown.lower() and "broadcast" not in over.lower()
+
+
+def test_an_unlistable_input_is_never_taken_as_current(spark):
+    first, second = (input_fingerprint(spark, "nosuchscheme://host/folder") for _ in range(2))
+    assert first != second

@@ -30,6 +30,10 @@ def test_title_case_non_ascii_and_digits(spark):
     ]
 
 
+def test_symbols_with_a_case_are_kept(spark):
+    assert _apply(spark, ["ⅷab", "AⅧ ⓐBC", "xⒶy"], title_case) == ["ⅷAb", "AⅧ ⓐBc", "XⒶY"]
+
+
 def test_standardize_is_idempotent(spark):
     values = [" long-distance TRAVELER ", "o'malley springs", "  x--y  z  ", "ÅSA-LIV 2b"]
     once = _apply(spark, values, standardize)
