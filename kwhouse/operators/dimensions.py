@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,7 +142,7 @@ def keyed_dimension(name: str, staging: DataFrame, mode: str = "etl") -> Keyed:
     order = [F.col(c).asc_nulls_last() for c in spec.order]
     keyed = assign_keys_counted(spec.members(staging, mode), spec.key, order)
     frame = spec.finish(keyed.frame) if spec.finish else keyed.frame
-    return Keyed(frame, keyed.rows)
+    return replace(keyed, frame=frame)
 
 
 def dim_user(staging: DataFrame, mode: str = "etl") -> DataFrame:

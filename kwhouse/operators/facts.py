@@ -18,6 +18,7 @@ and measures.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,7 +92,7 @@ def _star_join(
 def _number(fact: DataFrame, strict_grain: bool) -> Keyed:
     order = ["session_id"] if strict_grain else ["session_id", "station_key", "time_key"]
     keyed = assign_keys_counted(fact, "session_key", [F.col(o).asc_nulls_last() for o in order])
-    return Keyed(keyed.frame.select(*SESSION_FACT_COLUMNS), keyed.rows)
+    return replace(keyed, frame=keyed.frame.select(*SESSION_FACT_COLUMNS))
 
 
 def fact_load_etl(

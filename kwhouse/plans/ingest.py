@@ -41,6 +41,7 @@ def run_ingest(spark: SparkSession, landing: DataFrame, store: TableStore, finge
         store.write(STAGING, accepted.frame, version, rows=accepted.rows),
         store.write(QUARANTINE, ingest.rejected_lines(typed), version),
     ]
+    accepted.release()
     return store.commit(INGEST_JOB, fingerprint, entries)
 
 

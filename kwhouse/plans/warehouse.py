@@ -12,7 +12,7 @@ Both loads replace the warehouse in full: keys restart at 1 and every table is
 written as a new version, published in one commit once all are written (see
 ``kwhouse.sources.store``).  Cleaned staging is written first, as a table of
 the load, and read back by its six consumers, each scanning only the columns
-it needs; each dimension is checkpointed by its key assignment, so its row
+it needs; key assignment writes each dimension's rows once, so its row
 count is known before the fact join decides what to broadcast.
 """
 
@@ -30,7 +30,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from kwhouse.operators.dimensions import build_dimensions
 from kwhouse.operators.facts import load_fact_elt, load_fact_etl
-from kwhouse.session import ensure_checkpoint_dir, store_root
+from kwhouse.operators.keys import Keyed
+from kwhouse.session import store_root
 from kwhouse.sources.fingerprint import input_fingerprint
 from kwhouse.sources.store import Entry, TableStore, read_versioned
 from kwhouse.sources.tables import read_staging, table_path
@@ -92,9 +93,13 @@ def _write_all(store: TableStore, version: str, frames: Mapping[str, DataFrame],
         return {n: f.result() for n, f in futures.items()}
 
 
+def _release(*keyed: Keyed) -> None:
+    for table in keyed:
+        table.release()
+
+
 def run_etl_load(spark: SparkSession, staging: DataFrame, store: TableStore, fingerprint: str = "") -> Warehouse:
     """Clean staging first, then load and publish the star schema."""
-    ensure_checkpoint_dir(spark)
     version = store.new_version()
     # Cleaned staging is a table of the load; writing it first also cuts the
     # lineage, and its six consumers read only the Parquet columns they need.
@@ -106,6 +111,7 @@ def run_etl_load(spark: SparkSession, staging: DataFrame, store: TableStore, fin
     fact = load_fact_etl(cleaned, dims, dim_rows=rows)
     rows["fact_charging_sessions"] = fact.rows
     written = _write_all(store, version, {**dims, "fact_charging_sessions": fact.frame}, rows)
+    _release(*keyed.values(), fact)
     written[CLEANED_STAGING] = cleaned_entry
     entries = store.commit(ETL_JOB, fingerprint, list(written.values()))
     return _open(spark, entries)
@@ -115,7 +121,6 @@ def run_elt_load(spark: SparkSession, staging: DataFrame, store: TableStore, fin
     """Filter staging, load dimensions and fact, transform in the warehouse,
     then publish.  The as-loaded vehicle, time and fact tables are kept under
     a ``loaded_`` prefix."""
-    ensure_checkpoint_dir(spark)
     version = store.new_version()
     filtered_entry = store.write(FILTERED_STAGING, cleaning.elt_filter(staging), version)
     filtered = read_versioned(spark, filtered_entry.path, schemas.STAGING)
@@ -131,6 +136,7 @@ def run_elt_load(spark: SparkSession, staging: DataFrame, store: TableStore, fin
         frames[target] = df
         frame_rows[target] = rows[name]
     written = _write_all(store, version, frames, frame_rows)
+    _release(*keyed.values(), fact)
     written[FILTERED_STAGING] = filtered_entry
     # Transform inside the warehouse: read the loaded tables back, repair, derive.
     loaded = {n: read_versioned(spark, e.path, _schema(n)) for n, e in written.items()}
