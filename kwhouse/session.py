@@ -2,9 +2,8 @@
 
 Everything the jobs write (warehouse loads, summaries, staging, stream state)
 lives under one shared folder.  It is ``spark.kwhouse.root`` when set, else a
-``kwhouse`` folder inside the cluster's ``spark.checkpoint.dir``.  Surrogate
-keys also checkpoint there, so the checkpoint folder must be shared storage on
-a cluster.
+``kwhouse`` folder inside the cluster's ``spark.checkpoint.dir``.  Either must be
+shared storage on a cluster.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import SparkSession
 ROOT_CONF = "spark.kwhouse.root"
 # Raised when a change alters what the jobs store.  Stores are kept per format,
 # so tables and stream state of an older one are never mixed with new ones.
-STORE_FORMAT = 2
+STORE_FORMAT = 3
 
 # Settings the jobs are designed for; a cluster's own values take precedence
 # when they are already set.

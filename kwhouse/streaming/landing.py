@@ -1,47 +1,31 @@
 """Continuous staging ingest of export files as they land.
 
-The landing location is read with Spark's file stream source.  Every
-micro-batch is typed like the batch ingest (``kwhouse.sources.ingest``); its
-accepted lines are numbered after all lines committed by earlier batches, in
-order of received_at, source_file, line_no, line_id, and appended to staging,
-and its rejected lines are appended to the quarantine.  Export files arrive in
-order of receipt, so numbering batch after batch gives the same session ids as
-numbering the whole landing table at once.  Progress is recorded by Spark's
-checkpoint and by the batch log, so stopping and restarting the job at any
-point neither loses nor repeats a line.
+The landing location is read with Spark's file stream source, typed like the
+batch ingest (``kwhouse.sources.ingest``) and appended by Spark's file sink:
+accepted lines to one folder, quarantined lines to another.  The checkpoint and
+the sink's own log record progress, so stopping and restarting the job at any
+point neither loses nor repeats a line, and the work of a micro-batch does not
+depend on how many came before.
+
+Session ids follow the order of receipt over all lines.  A file may land late,
+so lines are stored with their receipt and numbered when staging is read.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwhouse import schemas
-from kwhouse.session import ensure_checkpoint_dir
 from kwhouse.sources import ingest
 from kwhouse.sources.tables import stream_location
-from kwhouse.streaming.batches import BatchLog
-
-STAGING = "staging"
-QUARANTINE = "landing_rejects"
-
-
-def ingest_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
-    """Type one micro-batch and append it to staging and quarantine once."""
-    committed = log.committed()
-    if batch_id in committed:
-        return
-    offset = sum(t[STAGING][1] for b, t in committed.items() if b < batch_id and STAGING in t)
-    typed = ingest.type_lines(batch).checkpoint(eager=True)
-    accepted = ingest.accepted_lines(typed)
-    staged = accepted.frame.withColumn("session_id", F.col("session_id") + F.lit(offset))
-    staging_path = log.folder(STAGING, batch_id)
-    quarantine_path = log.folder(QUARANTINE, batch_id)
-    staged.write.mode("errorifexists").parquet(staging_path)
-    rejected = ingest.rejected_lines(typed)
-    rejected.write.mode("errorifexists").parquet(quarantine_path)
-    rejected_rows = log.spark.read.schema(schemas.LANDING_REJECTS).parquet(quarantine_path).count()
-    log.commit(batch_id, {STAGING: (staging_path, accepted.rows), QUARANTINE: (quarantine_path, rejected_rows)})
+
+LINES = "lines"
+
+
+def _typed(landing: DataFrame) -> DataFrame:
+    return ingest.type_lines(landing).withColumn("rejected", F.col("reason").isNotNull())
 
 
 def start_landing_stream(
@@ -56,8 +40,6 @@ def start_landing_stream(
     With ``available_now`` the stream processes what has landed and stops;
     otherwise it keeps running and picks up new files as they arrive.
     """
-    ensure_checkpoint_dir(spark)
-    log = BatchLog(spark, root)
     reader = spark.readStream.schema(schemas.LANDING)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -65,19 +47,30 @@ def start_landing_stream(
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
     writer = (
-        reader.parquet(folder)
-        .writeStream.foreachBatch(lambda df, batch_id: ingest_batch(log, df, batch_id))
+        _typed(reader.parquet(folder))
+        .writeStream.format("parquet")
+        .partitionBy("rejected")
+        .option("path", f"{root}/{LINES}")
         .option("checkpointLocation", f"{root}/_stream_checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    """All typed lines appended so far; none before the first micro-batch."""
+    schema = _typed(spark.createDataFrame([], schemas.LANDING)).schema
+    try:
+        return spark.read.schema(schema).parquet(f"{root}/{LINES}")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def staging(spark: SparkSession, root: str) -> DataFrame:
-    """All staging rows committed by the stream so far."""
-    return BatchLog(spark, root).read(STAGING, schemas.STAGING)
+    """All accepted lines so far as staging records, numbered by receipt."""
+    return ingest.accepted_lines(_lines(spark, root).filter("not rejected")).frame
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """All quarantined lines committed by the stream so far."""
-    return BatchLog(spark, root).read(QUARANTINE, schemas.LANDING_REJECTS)
+    """All quarantined lines so far."""
+    return ingest.rejected_lines(_lines(spark, root).filter("rejected"))
