@@ -10,6 +10,8 @@ single-row result is broadcast).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +58,10 @@ def _type_of(df: DataFrame, name: str):
     return df.schema[name].dataType
 
 
+def _incomplete(keys: Sequence[str]) -> Column:
+    return reduce(or_, [F.col(k).isNull() for k in keys])
+
+
 def dedup_keep_last(
     df: DataFrame,
     keys: Sequence[str] = SESSION_KEY,
@@ -72,9 +78,7 @@ def dedup_keep_last(
     never gathers in one task; the rows are then matched to the winners on
     ``order``, which is unique and spreads evenly.
     """
-    incomplete = F.lit(False)
-    for k in keys:
-        incomplete = incomplete | F.col(k).isNull()
+    incomplete = _incomplete(keys)
     winners = (
         df.filter(~incomplete)
         .groupBy(*keys)
@@ -89,6 +93,20 @@ def dedup_keep_last(
     )
 
 
+def mean_of_last(
+    df: DataFrame,
+    column: str,
+    keys: Sequence[str] = SESSION_KEY,
+    order: str = "session_id",
+) -> DataFrame:
+    """``column_mean`` over the rows that ``dedup_keep_last`` keeps.
+
+    One aggregate gives each key's last value, so the rows are not joined."""
+    incomplete = _incomplete(keys)
+    last = df.filter(~incomplete).groupBy(*keys).agg(F.max_by(column, order).alias(column)).select(column)
+    return column_mean(last.union(df.filter(incomplete).select(column)), column)
+
+
 def cost_normalize(df: DataFrame, column: str = "charging_cost_usd") -> DataFrame:
     """Cost above 1000 is divided by 100 (reported in cents); NULL becomes 0.00."""
     return df.withColumn(column, cost_rule(column))
@@ -107,14 +125,15 @@ def column_mean(df: DataFrame, column: str) -> DataFrame:
     return df.agg(mean.alias("__mean"))
 
 
-def impute_mean(df: DataFrame, column: str = "temperature_c") -> DataFrame:
+def impute_mean(df: DataFrame, column: str = "temperature_c", mean: DataFrame | None = None) -> DataFrame:
     """NULL becomes the exact mean of the column's non-null values, rounded half
     away from zero to the column's scale.  If every value is NULL they stay NULL.
 
     The mean is one global aggregate (partial sums on every partition, one
-    final row) joined back as a broadcast single row.
+    final row) joined back as a broadcast single row.  Pass ``mean``, in the
+    form of ``column_mean``, where it is known already.
     """
-    mean = column_mean(df, column)
+    mean = mean or column_mean(df, column)
     return (
         df.crossJoin(F.broadcast(mean))
         .withColumn(column, F.coalesce(F.col(column), F.col("__mean")))
@@ -127,22 +146,26 @@ def standardize_text(df: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> Da
     return df.withColumns({c: standardize(c) for c in columns})
 
 
+def impossible_values() -> dict[str, Column]:
+    """For each tested measure, whether its value is negative or impossible."""
+    c = F.col
+    return {
+        "energy_consumed_kwh": c("energy_consumed_kwh") < 0,
+        "charging_cost_usd": c("charging_cost_usd") < 0,
+        "distance_driven_km": c("distance_driven_km") < 0,
+        "soc_start_pct": (c("soc_start_pct") < 0) | (c("soc_start_pct") > 100),
+        "soc_end_pct": (c("soc_end_pct") < 0) | (c("soc_end_pct") > 100),
+        "battery_capacity_kwh": c("battery_capacity_kwh") <= 0,
+        "vehicle_age_years": c("vehicle_age_years") < 0,
+    }
+
+
 def invalid_measures() -> Column:
     """True for a record with a negative or impossible measure.
 
     NULL comparisons give NULL, which ``keep_unless`` treats as keep.
     """
-    return (
-        (F.col("energy_consumed_kwh") < 0)
-        | (F.col("charging_cost_usd") < 0)
-        | (F.col("distance_driven_km") < 0)
-        | (F.col("soc_start_pct") < 0)
-        | (F.col("soc_start_pct") > 100)
-        | (F.col("soc_end_pct") < 0)
-        | (F.col("soc_end_pct") > 100)
-        | (F.col("battery_capacity_kwh") <= 0)
-        | (F.col("vehicle_age_years") < 0)
-    )
+    return reduce(or_, impossible_values().values())
 
 
 def drop_invalid(df: DataFrame) -> DataFrame:
@@ -260,6 +283,16 @@ def drop_outliers(
     return fact.filter(keep_unless(bad))
 
 
+def _repair(kept: DataFrame, staging: DataFrame) -> DataFrame:
+    """The value repairs of the clean-first load on deduplicated ``staging``."""
+    return (
+        kept.transform(cost_normalize)
+        .transform(fill_zero)
+        .transform(impute_mean, mean=mean_of_last(staging, "temperature_c"))
+        .transform(standardize_text)
+    )
+
+
 def etl_clean(staging: DataFrame) -> DataFrame:
     """Clean staging the clean-first way, in the fixed step order.
 
@@ -267,14 +300,41 @@ def etl_clean(staging: DataFrame) -> DataFrame:
     The temperature mean is taken after deduplication but before invalid rows
     are removed, and a NULL battery filled with 0 is then removed as invalid.
     """
-    return (
-        staging.transform(dedup_keep_last)
-        .transform(cost_normalize)
-        .transform(fill_zero)
-        .transform(impute_mean)
-        .transform(standardize_text)
-        .transform(drop_invalid)
+    return _repair(dedup_keep_last(staging), staging).transform(drop_invalid)
+
+
+# Columns that each repair of the clean-first load may change.
+REPAIRED_COLUMNS = {
+    "cost_normalize": ("charging_cost_usd",),
+    "fill_zero_measures": ZERO_FILL_COLUMNS,
+    "impute_mean_temperature": ("temperature_c",),
+    "standardize_text": TEXT_COLUMNS,
+}
+
+
+def cleaning_audit(staging: DataFrame) -> DataFrame:
+    """What each step of ``etl_clean`` removed or changed: ``step``,
+    ``column_name`` and ``rows_affected``.
+
+    A removing step has a row without a column name.  ``drop_invalid`` also has
+    one for each column it tests; a record can break several rules.  Steps that
+    hit nothing have 0.  One pass over the deduplicated rows counts everything.
+    """
+    kept = dedup_keep_last(staging)
+    repaired = [(step, c) for step, columns in REPAIRED_COLUMNS.items() for c in columns]
+    sent = kept.withColumns({f"sent_{c}": F.col(c) for _, c in repaired})
+    counts = {(step, c): ~F.col(c).eqNullSafe(F.col(f"sent_{c}")) for step, c in repaired}
+    counts["drop_invalid", None] = invalid_measures()
+    counts |= {("drop_invalid", c): broken for c, broken in impossible_values().items()}
+    totals = _repair(sent, staging).agg(
+        F.count(F.lit(1)).alias("kept"), *(F.count_if(hit).alias(f"n{k}") for k, hit in enumerate(counts.values()))
     )
+    removed = (F.col("staged") - F.col("kept")).alias("n")
+    rows = [("dedup_keep_last", None, removed), *((*key, F.col(f"n{k}")) for k, key in enumerate(counts))]
+    return totals.crossJoin(staging.agg(F.count(F.lit(1)).alias("staged"))).select(F.inline(F.array(*(
+        F.struct(F.lit(step).alias("step"), F.lit(c).cast("string").alias("column_name"), n.alias("rows_affected"))
+        for step, c, n in rows
+    ))))
 
 
 def elt_filter(staging: DataFrame) -> DataFrame:

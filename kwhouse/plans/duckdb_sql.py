@@ -598,3 +598,30 @@ LANDING_REJECTS_SQL = f"WITH {_TYPED_LINES}\nSELECT line_id, source_file, line_n
 VEHICLE_AGE_RETYPE_SQL = """SELECT vehicle_key, vehicle_model, battery_capacity_kwh,
   CAST(vehicle_age_years AS DECIMAL(5,2)) AS vehicle_age_years FROM vehicle_dim_v1"""
 
+def _changed(step: str, before: str, after: str, *columns: str) -> list[str]:
+    """One SELECT for each column: rows whose value differs between two steps."""
+    return [
+        f"SELECT '{step}' AS step, '{c}' AS column_name, count(*) AS rows_affected "
+        f"FROM {before} a JOIN {after} b USING (session_id) WHERE a.{c} IS DISTINCT FROM b.{c}"
+        for c in columns
+    ]
+
+
+def _broken(column: str, rule: str) -> str:
+    return f"SELECT 'drop_invalid', '{column}', count(*) FROM e_text WHERE {rule}"
+
+
+CLEANING_AUDIT_SQL = _with(ETL_CTES[:7]) + " UNION ALL ".join([
+    "SELECT 'dedup_keep_last' AS step, CAST(NULL AS VARCHAR) AS column_name, "
+    "(SELECT count(*) FROM charge_sessions) - (SELECT count(*) FROM dedup) AS rows_affected",
+    *_changed("cost_normalize", "dedup", "e_cost", "charging_cost_usd"),
+    *_changed("fill_zero_measures", "e_cost", "e_fill", "energy_consumed_kwh", "distance_driven_km",
+              "battery_capacity_kwh", "vehicle_age_years", "soc_start_pct", "soc_end_pct"),
+    *_changed("impute_mean_temperature", "e_fill", "e_temp", "temperature_c"),
+    *_changed("standardize_text", "e_temp", "e_text", "location_city", "vehicle_model", "user_type",
+              "charger_type", "day_of_week", "time_of_day"),
+    "SELECT 'drop_invalid', NULL, (SELECT count(*) FROM e_text) - (SELECT count(*) FROM e_clean)",
+    *(_broken(c, f"{c} < 0") for c in ("energy_consumed_kwh", "charging_cost_usd", "distance_driven_km", "vehicle_age_years")),
+    *(_broken(c, f"{c} < 0 OR {c} > 100") for c in ("soc_start_pct", "soc_end_pct")),
+    _broken("battery_capacity_kwh", "battery_capacity_kwh <= 0"),
+])

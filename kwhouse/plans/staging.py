@@ -81,6 +81,12 @@ def cleaned_count(spark: SparkSession, folder: str) -> DataFrame:
     return count_cleaned(etl_warehouse(spark, folder)[CLEANED_STAGING])
 
 
+def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows each clean-first cleaning step removed or changed, column
+    by column, to account for the difference between staged and cleaned rows."""
+    return cleaning.cleaning_audit(charge_sessions(spark, folder))
+
+
 def elt_filter_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Staging as filtered by the load-first load."""
     return elt_warehouse(spark, folder)[FILTERED_STAGING]
