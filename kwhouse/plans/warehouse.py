@@ -33,6 +33,7 @@ from kwhouse.operators.facts import load_fact_elt, load_fact_etl
 from kwhouse.operators.keys import Keyed
 from kwhouse.session import store_root
 from kwhouse.sources.fingerprint import input_fingerprint
+from kwhouse.sources.layouts import clustered, clustered_options
 from kwhouse.sources.store import Entry, TableStore, read_versioned
 from kwhouse.sources.tables import read_staging, table_path
 
@@ -49,6 +50,10 @@ LOADED_PREFIX = "loaded_"
 # The published fact with the session id and times of each row.
 SESSION_FACTS = "session_facts"
 
+# The fact is stored by user and vehicle; a hot pair may span several files.
+FACT_ORDER = ("user_key", "vehicle_key", "session_key")
+FACT_OPTIONS = clustered_options(["session_key", "station_key", "time_key"])
+
 EXTRA_SCHEMAS = {
     CLEANED_STAGING: schemas.STAGING,
     FILTERED_STAGING: schemas.STAGING,
@@ -88,8 +93,9 @@ def _open(spark: SparkSession, entries: Mapping[str, Entry], elt: bool = False)
 
 def _write_all(store: TableStore, version: str, frames: Mapping[str, DataFrame], rows: Mapping[str, int]) -> dict[str, Entry]:
     """Write independent tables from parallel threads."""
+    options = {"fact_charging_sessions": FACT_OPTIONS}
     with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
-        futures = {n: pool.submit(store.write, n, df, version, (), None, rows.get(n)) for n, df in frames.items()}
+        futures = {n: pool.submit(store.write, n, df, version, (), options.get(n), rows.get(n)) for n, df in frames.items()}
         return {n: f.result() for n, f in futures.items()}
 
 
@@ -110,7 +116,7 @@ def run_etl_load(spark: SparkSession, staging: DataFrame, store: TableStore, fin
     rows = {n: k.rows for n, k in keyed.items()}
     fact = load_fact_etl(cleaned, dims, dim_rows=rows)
     rows["fact_charging_sessions"] = fact.rows
-    written = _write_all(store, version, {**dims, "fact_charging_sessions": fact.frame}, rows)
+    written = _write_all(store, version, {**dims, "fact_charging_sessions": clustered(fact.frame, FACT_ORDER, fact.rows)}, rows)
     _release(*keyed.values(), fact)
     written[CLEANED_STAGING] = cleaned_entry
     entries = store.commit(ETL_JOB, fingerprint, list(written.values()))
@@ -144,7 +150,9 @@ def run_elt_load(spark: SparkSession, staging: DataFrame, store: TableStore, fin
     final = {
         "dim_vehicle": cleaning.repair_battery(loaded[LOADED_PREFIX + "dim_vehicle"]),
         "dim_time": cleaning.derive_daypart(loaded[LOADED_PREFIX + "dim_time"]),
-        "fact_charging_sessions": cleaning.drop_outliers(cleaning.derive_efficiency(loaded_fact)),
+        "fact_charging_sessions": clustered(
+            cleaning.drop_outliers(cleaning.derive_efficiency(loaded_fact)), FACT_ORDER, fact.rows
+        ),
     }
     # Repairs keep every vehicle and time member, so their counts are known.
     written.update(

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 from kwhouse.operators import reports
 from kwhouse.plans import ingest
 from kwhouse.sources.fingerprint import input_fingerprint
-from kwhouse.plans.warehouse import etl_warehouse
+from kwhouse.plans.warehouse import etl_warehouse, run_etl_load
+from kwhouse.sources import layouts
+from kwhouse.sources.store import TableStore
+from kwhouse.sources.tables import charge_sessions
 
 
 def _plan(df) -> str:
@@ -68,6 +71,16 @@ def test_clustered_fact_lets_a_user_filter_skip_files(spark, data_dir):
     assert scanned < len(files)
 
 
+def test_a_load_stores_each_user_in_few_files(spark, data_dir, work_dir, monkeypatch):
+    monkeypatch.setattr(layouts, "ROWS_PER_FILE", 200)
+    sessions = charge_sessions(spark, f"{data_dir}/sf0.001")
+    fact = run_etl_load(spark, sessions, TableStore(spark, f"{work_dir}/etl"))["fact_charging_sessions"]
+    ranges = fact.groupBy(F.input_file_name()).agg(F.min("user_key").alias("low"), F.max("user_key").alias("high"))
+    assert ranges.count() > 5
+    # A filter on one user reads the files whose range holds it.
+    assert 1 <= ranges.where("low <= 7 and high >= 7").count() <= 2
+
+
 def test_broadcast_only_within_known_bounds(spark):
     from kwhouse.operators.joins import row_width, sized
 
