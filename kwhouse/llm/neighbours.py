@@ -3,8 +3,9 @@
 The vectors are split into lists, each around a centroid.  Centroids are few
 and stay in memory, linked to their neighbours in a graph that a search walks
 greedily.  A vector near the border of its list is copied to the lists next to
-it, so that a search needs to read few lists: those whose centroids are at most
-``SEARCH_RATIO`` times as far as the nearest.
+it, so that a search needs to read few lists: the nearest that together hold
+enough vectors, and those whose centroids are at most ``SEARCH_RATIO`` times as
+far.  So a vector far from all others finds neighbours too.
 
 Equal vectors are stored once, with the smallest ids they have.
 """
@@ -12,7 +13,7 @@ Equal vectors are stored once, with the smallest ids they have.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -112,16 +113,47 @@ def usable(vectors: DataFrame) -> DataFrame:
     return good.where(F.size(values) == (sizes[0]["size"] if sizes else 0))
 
 
-def _assign(points: DataFrame, graph, width: int, ratio: float) -> DataFrame:
-    """Each point's lists: the nearest, and those within ``ratio`` of it."""
+def lists_to_store(graph: CentroidGraph, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors (by row) and their lists: the nearest first, which is the
+    vector's home, and those within ``COPY_RATIO`` of it."""
+    ids, away = graph.search(vectors, COPIES)
+    chosen = (away <= COPY_RATIO * away[:, :1]) & (ids >= 0)
+    return np.nonzero(chosen)[0], ids[chosen]
+
+
+def lists_to_search(graph: CentroidGraph, vectors: np.ndarray, homes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors (by row) and the lists to search for them.  ``homes`` has the
+    number of vectors at home in each list; those of the lists chosen add up to
+    ``least`` or to all there are."""
+    ids, away = graph.search(vectors, SEARCH_LISTS)
+    enough = np.where(ids >= 0, homes[ids], 0).cumsum(axis=1) >= least
+    reach = np.take_along_axis(away, enough.argmax(axis=1)[:, None], axis=1)
+    chosen = (away <= SEARCH_RATIO * reach) & (ids >= 0)
+    rows, lists = [np.nonzero(chosen)[0]], [ids[chosen]]
+    for row in np.flatnonzero(~enough[:, -1]):  # go on through all lists
+        order = np.argsort(np.linalg.norm(graph.points - vectors[row], axis=1), kind="stable")
+        order = order[homes[order] > 0]
+        more = order[: np.searchsorted(homes[order].cumsum(), least) + 1]
+        more = np.setdiff1d(more, ids[row][chosen[row]])
+        rows.append(np.full(len(more), row))
+        lists.append(more)
+    return np.concatenate(rows), np.concatenate(lists)
+
+
+def _assign(points: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """A row for each point and list that ``choose`` gives it; ``home`` marks
+    the point's first."""
 
     def run(batch: pa.RecordBatch) -> dict:
-        ids, away = graph.value.search(matrix(batch["embedding"]), width)
-        chosen = (away <= ratio * away[:, :1]) & (ids >= 0)
-        rows = pa.array(np.nonzero(chosen)[0])
-        return {"list": pa.array(ids[chosen]), "point": batch["point"].take(rows), "embedding": batch["embedding"].take(rows)}
+        rows, lists = choose(matrix(batch["embedding"]))
+        home = np.zeros(len(rows), bool)
+        home[np.unique(rows, return_index=True)[1]] = True
+        return {
+            "list": pa.array(lists), "home": pa.array(home),
+            "point": batch["point"].take(pa.array(rows)), "embedding": batch["embedding"].take(pa.array(rows)),
+        }
 
-    return map_slices(points.select("point", "embedding"), run, "list long, point long, embedding array<float>")
+    return map_slices(points.select("point", "embedding"), run, "list long, home boolean, point long, embedding array<float>")
 
 
 def _search_lists(batches: Iterable[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
@@ -149,7 +181,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) ->
 
     ``queries`` holds the ``vec_id`` of the vectors to search for.  Vectors
     that are null or zero, or hold null or non-finite numbers, take no part;
-    with fewer others than ``count`` all are returned, if their lists are read.
+    with fewer others than ``count`` all are returned.
     """
     good = usable(vectors)
     # Of equal vectors the first count + 1 ids suffice: one may be the query.
@@ -162,9 +194,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) ->
     share_package(vectors)
     sample = points.orderBy(F.xxhash64("point")).limit(SAMPLE_ROWS).select("embedding").toArrow()["embedding"].combine_chunks()
     size = min(MAX_CENTROIDS, math.ceil(total / LIST_ROWS))
-    graph = vectors.sparkSession.sparkContext.broadcast(fit_centroids(matrix(sample), size))
+    centroids = fit_centroids(matrix(sample), size)
+    graph = vectors.sparkSession.sparkContext.broadcast(centroids)
 
-    lists = materialize(_assign(points, graph, COPIES, COPY_RATIO))
+    lists = materialize(_assign(points, lambda x: lists_to_store(graph.value, x)))
+    homes = np.zeros(len(centroids.points), np.int64)
+    for row in lists.where("home").groupBy("list").count().collect():
+        homes[row["list"]] = row["count"]
     parts = F.ceil(F.count("*") / PART_ROWS).cast("int")
     sizes = lists.groupBy("list").agg(parts.alias("parts"))
     part = F.pmod(F.xxhash64("point"), F.col("parts")).cast("int").alias("part")
@@ -173,7 +209,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) ->
 
     asked = queries.select(F.col("vec_id").alias("query_id")).distinct().join(good, F.col("query_id") == F.col("vec_id")).select("query_id", "embedding")
     asked = materialize(asked.join(points, "embedding").select("query_id", "point", "embedding"))
-    searches = _assign(asked.dropDuplicates(["point"]), graph, SEARCH_LISTS, SEARCH_RATIO)
+    searches = _assign(asked.dropDuplicates(["point"]), lambda x: lists_to_search(graph.value, x, homes, count + 1))
     block = F.pmod(F.xxhash64("point"), F.lit(max(1, total // 100_000)))
     searches = searches.groupBy("list", block.alias("block")).agg(F.collect_list(entry).alias("searches"))
     found = searches.join(stored, "list").select("searches", "points").mapInArrow(

@@ -63,3 +63,15 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert sorted(found) == list(range(0, 3_000, 100)) and hits >= 0.9 * 300
     assert found[100] == list(range(1000, 1010))
     assert neighbours.nearest(vectors.limit(0), vectors).count() == 0
+
+
+def test_vectors_far_from_all_others_have_neighbours(spark):
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(2_000, 8))
+    rows[:60] *= 1_000 / np.linalg.norm(rows[:60], axis=1, keepdims=True)  # each alone
+    rows[60:65] = 5_000 + rng.normal(size=(5, 8))  # a small group
+    vectors = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(rows)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(vectors, vectors.where("vec_id < 65")).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(65), 10)
+    few = neighbours.nearest(vectors.limit(4), vectors.limit(4)).groupBy("query_id").count().collect()
+    assert [r["count"] for r in few] == [3] * 4
