@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from kwhouse.llm.common import materialize
 
-ROUNDS = 10
 DAMPING = 0.85
-MIN_DISTRUST = 0.01  # distrust beyond trust, where a seed is worth 1
+PRECISION = 1e-6  # ranks that grow by a smaller part have settled
+MIN_DISTRUST = 0.01  # distrust beyond trust, where 1 is that of a host with blocked neighbours only
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?(//[^/?#"'\s>]+)"""
@@ -67,21 +67,32 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.select("a", host_of(F.concat(F.lit(":"), "target")).alias("b")).where("a <> b and a <> '' and b <> ''").distinct()
 
 
-def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def received(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank over ``links`` (``a``, ``b``) from ``seeds``
-    (``host``, ``seed``): what each ``host`` receives from others as ``rank``.
-    Each round joins the links and sums per host; nothing is collected."""
+    (``host``, ``seed``): what each ``host`` receives from others, as the
+    ``part`` of what it would receive if all hosts were seeds.  So the number
+    of links that a seed's rank is divided among does not matter.
+
+    Each round joins the links and sums per host; nothing is collected.  They
+    end when no host's rank grows any more.
+    """
     degrees = links.groupBy("a").agg(F.count("*").alias("degree"))
     weighted = materialize(links.join(degrees, "a").select(F.col("a").alias("host"), "b", (DAMPING / F.col("degree")).alias("share")))
-    ranks = seeds.select("host", F.col("seed").alias("mass"))
-    received = None
-    for _ in range(rounds):
-        received = materialize(
-            weighted.join(ranks, "host").groupBy(F.col("b").alias("host")).agg(F.sum(F.col("mass") * F.col("share")).alias("rank"))
+    hosts = links.select(F.col("a").alias("host")).union(links.select("b")).distinct()
+    zero = F.lit(0.0)
+    ranks = materialize(hosts.join(seeds, "host", "left").select("host", F.coalesce("seed", zero).alias("seed"), zero.alias("rank"), zero.alias("full")))
+    growing = True
+    while growing:
+        sums = weighted.join(ranks, "host").groupBy(F.col("b").alias("host")).agg(
+            F.sum((F.col("seed") + F.col("rank")) * F.col("share")).alias("new_rank"),
+            F.sum((1 + F.col("full")) * F.col("share")).alias("new_full"),
         )
-        mass = F.coalesce("rank", F.lit(0.0)) + F.coalesce("seed", F.lit(0.0))
-        ranks = received.join(seeds, "host", "full").select("host", mass.alias("mass"))
-    return received
+        ranks = materialize(ranks.join(sums, "host", "left").select(
+            "host", "seed", F.coalesce("new_rank", zero).alias("rank"), F.coalesce("new_full", zero).alias("full"),
+            (F.coalesce("new_full", zero) - F.col("full")).alias("growth"),
+        ))
+        growing = not ranks.where(F.col("growth") > PRECISION * F.col("full")).isEmpty()
+    return ranks.where("full > 0").select("host", (F.col("rank") / F.col("full")).alias("part"))
 
 
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -89,7 +100,7 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     block) of each page: the rule's, or else the host's.
 
     A host is blocked if the distrust that it receives exceeds the trust by
-    ``MIN_DISTRUST``.  A host's seed is the share of its pages that rules allow
+    ``MIN_DISTRUST``, each as a part of the most it could receive.  A host's seed is the share of its pages that rules allow
     or block; it counts for others only.  Pages without links to or from
     judged hosts are allowed, as are those with null or malformed URLs, whose
     host and path are empty.  Each input row gives one output row.
@@ -103,9 +114,9 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         share = lambda verdict: F.avg((F.coalesce("rule_verdict", F.lit("")) == verdict).cast("double"))
         seeds = materialize(judged.where("host <> ''").groupBy("host").agg(share("allow").alias("allow"), share("block").alias("block")))
         of = lambda kind: seeds.where(F.col(kind) > 0).select("host", F.col(kind).alias("seed"))
-        trust = propagate(links, of("allow")).withColumnRenamed("rank", "trust")
-        distrust = propagate(links.select(F.col("b").alias("a"), F.col("a").alias("b")), of("block"))
-        beyond = F.col("rank") - F.coalesce("trust", F.lit(0.0))
+        trust = received(links, of("allow")).withColumnRenamed("part", "trust")
+        distrust = received(links.select(F.col("b").alias("a"), F.col("a").alias("b")), of("block"))
+        beyond = F.col("part") - F.coalesce("trust", F.lit(0.0))
         blocked = distrust.join(trust, "host", "left").where(beyond > MIN_DISTRUST).select("host", F.lit("block").alias("host_verdict"))
     judged = judged.join(blocked, "host", "left") if blocked else judged.withColumn("host_verdict", F.lit(None).cast("string"))
     return judged.select("page_id", "host", "path", "rule", F.coalesce("rule_verdict", "host_verdict", F.lit("allow")).alias("verdict"))

@@ -46,6 +46,15 @@ def test_rules_and_links_judge_pages(spark):
     }
 
 
+def test_distrust_reaches_all_linking_hosts_and_along_chains(spark):
+    link = '<a href="http://{}/">'.format
+    pages = [(0, "http://spam.net/", "")] + [(k, f"http://h{k}.com/", link("spam.net")) for k in range(1, 121)]
+    pages += [(200 + k, f"http://c{k}.com/", link(f"c{k - 1}.com" if k else "bad.net")) for k in range(14)] + [(300, "http://bad.net/", "")]
+    pages += [(400, "http://x.com/", link("y.com")), (401, "http://y.com/", link("x.com"))]  # a circle
+    found = urls.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id for r in found.where("verdict = 'allow'").collect()} == {400, 401}
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     rng = np.random.default_rng(4)
     rows = (rng.normal(size=(20, 8))[rng.integers(0, 20, 3_000)] + 0.3 * rng.normal(size=(3_000, 8))).astype(np.float32)
