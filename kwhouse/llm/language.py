@@ -21,9 +21,9 @@ from kwhouse.llm.common import map_slices, share_package
 
 SIZES = (1, 2, 3, 4)  # letters in an n-gram
 SLOTS = 1 << 14  # n-grams are hashed to so many
-SAMPLE_ROWS = 500  # training texts of each language
-MAX_LANGUAGES = 100  # the most frequent ones
-LANDMARKS = 256
+SAMPLE_ROWS = 500  # training texts of each language, fewer with many languages
+LANDMARKS = 256  # one for each language if there are more
+KERNEL_VALUES = 12_800_000  # of the training texts with the landmarks, about 100 MB
 RIDGE = 1e-3
 MULTIPLIER = 0x9E3779B1
 
@@ -61,13 +61,20 @@ class LanguageModel:
         return np.clip((kernel @ self.weights + 1) / 2, 0, 1)
 
 
+def texts_for_each(languages: int) -> tuple[int, int]:
+    """Landmarks and training texts of each of so many languages: fewer the
+    more there are, but at least one."""
+    landmarks = max(1, LANDMARKS // languages)
+    return landmarks, max(landmarks, min(SAMPLE_ROWS, KERNEL_VALUES // (landmarks * languages**2)))
+
+
 def fit_kernel_ridge(sets: np.ndarray, labels: list[str]) -> LanguageModel:
     """Fit one ridge regression for each label on the Nystrom features.
     ``sets`` has the n-gram sets as rows of bits; they are spread out in parts,
     so that memory follows the number of landmarks."""
-    languages = sorted(set(labels))
-    places = [np.flatnonzero([y == x for y in labels]) for x in languages]
-    share = max(1, LANDMARKS // len(languages))
+    languages, names = sorted(set(labels)), np.array(labels, object)
+    places = [np.flatnonzero(names == x) for x in languages]
+    share, _ = texts_for_each(len(languages))
     chosen = np.concatenate([p[:share] for p in places])
     spread = lambda part: normalized(np.unpackbits(part, axis=1).astype(np.float32))
     landmarks = spread(sets[chosen])
@@ -77,42 +84,45 @@ def fit_kernel_ridge(sets: np.ndarray, labels: list[str]) -> LanguageModel:
     kept = values > 1e-8 * max(values.max(initial=0), 1)
     project = vectors[:, kept] / np.sqrt(values[kept])
     features = kernel @ project
-    wanted = np.where(np.array(labels)[:, None] == np.array(languages)[None, :], 1.0, -1.0)
-    # Rows count so that each side of a regression weighs the same.
+    # Rows count so that each side of a regression weighs the same.  The other
+    # side's sums are those of all rows without the language's own.
+    products, total = features.T @ features, features.sum(axis=0)
     weights = []
-    for k in range(len(languages)):
-        own = wanted[:, k] > 0
-        count = np.where(own, 0.5 / max(own.sum(), 1), 0.5 / max((~own).sum(), 1))
-        left = features.T @ (features * count[:, None]) + RIDGE * np.eye(features.shape[1])
-        weights.append(project @ np.linalg.solve(left, features.T @ (count * wanted[:, k])))
+    for place in places:
+        own = features[place]
+        here, there = 0.5 / len(own), 0.5 / max(len(features) - len(own), 1)
+        left = there * products + (here - there) * (own.T @ own) + RIDGE * np.eye(features.shape[1])
+        right = (here + there) * own.sum(axis=0) - there * total
+        weights.append(project @ np.linalg.solve(left, right))
     return LanguageModel(languages, landmarks, np.array(weights).T.astype(np.float32))
 
 
 def train(labelled: DataFrame) -> LanguageModel | None:
     """Fit a model on ``text`` and ``lang``; None without labelled letters.
 
-    It sees about ``SAMPLE_ROWS`` texts of each of the ``MAX_LANGUAGES`` most
-    frequent languages, chosen by a hash of ``doc_id``.  Executors reduce them
-    to n-gram sets, so what reaches the driver is bounded by those numbers.
+    It learns every language, from as many texts of each as ``texts_for_each``
+    says, chosen by a hash.  Executors reduce them to n-gram sets, so what
+    reaches the driver does not grow with the documents.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.coalesce(has_letter("text"), F.lit(False)))
-    sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    place = F.xxhash64("doc_id", "text")
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("rows"), F.min(place).alias("first")).collect()
     if not sizes:
         return None
-    shares = labelled.sparkSession.createDataFrame(
-        [(r.lang, min(1.0, 1.2 * SAMPLE_ROWS / r["count"])) for r in sizes], "lang string, share double"
-    )
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    sample = usable.select("doc_id", "lang", "text").join(F.broadcast(shares), "lang").where(place < F.col("share"))
+    _, wanted = texts_for_each(len(sizes))
+    # Hashes up to the limit are taken: the wanted share of all, the first at least.
+    limits = [(r.lang, max(r.first, int(min(1.0, 1.2 * wanted / r.rows) * 2**64) - 2**63 - 1)) for r in sizes]
+    limits = labelled.sparkSession.createDataFrame(limits, "lang string, last long")
+    sample = usable.select("doc_id", "lang", "text").join(F.broadcast(limits), "lang").where(place <= F.col("last"))
 
     def run(batch: pa.RecordBatch) -> dict:
         sets = [np.packbits(ngram_set(x) > 0).tobytes() for x in batch["text"].to_pylist()]
         return {"doc_id": batch["doc_id"], "lang": batch["lang"], "ngrams": pa.array(sets, pa.binary())}
 
     rows = map_slices(sample.select("doc_id", "lang", "text"), run, "doc_id long, lang string, ngrams binary")
-    found = sorted((r.lang, r.doc_id or 0, bytes(r.ngrams)) for r in rows.limit(2 * SAMPLE_ROWS * len(sizes)).collect())
+    found = sorted((r.lang, r.doc_id or 0, bytes(r.ngrams)) for r in rows.distinct().collect())
     sets = np.frombuffer(b"".join(r[2] for r in found), np.uint8).reshape(len(found), -1)
-    return fit_kernel_ridge(sets, [r[0] for r in found]) if found else None
+    return fit_kernel_ridge(sets, [r[0] for r in found])
 
 
 def has_letter(text: str) -> Column:
