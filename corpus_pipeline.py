@@ -18,8 +18,12 @@ from kwhouse.session import work_root
 
 def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that have no language: those with null text or without
-    a letter.  A missing ``lang`` is filled with the predicted one."""
-    guessed = language.identify(docs, language.train(docs)).where(F.col("lang_pred") != language.NO_LANGUAGE)
+    a letter.  A missing ``lang`` is filled with the predicted one; it stays
+    null if no document tells its language, as there is nothing to learn from."""
+    model = language.train(docs)
+    if model is None:
+        return docs.where(F.coalesce(language.has_letter("text"), F.lit(False)))
+    guessed = language.identify(docs, model).where(F.col("lang_pred") != language.NO_LANGUAGE)
     return guessed.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
