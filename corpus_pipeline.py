@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kwhouse.llm import bpe, contamination, language, secrets, simhash
-from kwhouse.llm.common import without
+from kwhouse.llm.common import Steps, materialize
 from kwhouse.session import work_root
 
 
@@ -28,17 +28,24 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
-    Rows that repeat a ``doc_id`` stay or go together; rows without one stay."""
-    groups = simhash.near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_BITS)
-    return without(docs, groups.where("doc_id <> component_id"))
+    """Keep one row of each near-duplicate group: the one with the smallest
+    ``doc_id``; rows without one come last.  Rows are told apart by a key of
+    their own, which is stored with them, as a ``doc_id`` may repeat."""
+    rows = Steps(spark).write("rows", docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), simhash.SHINGLE_WORDS, simhash.MAX_BITS)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    # Merge joins at every size, as the keys grow with the documents.
+    firsts = rows.select("_row", "doc_id").join(groups.hint("merge"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    kept = materialize(firsts.select("first._row"))
+    return rows.join(kept.hint("merge"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which one word in twenty or more comes from the
     benchmark; the others stay as they are."""
-    found = contamination.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return without(docs, contamination.judge(found).where("contaminated"))
+    found = contamination.scan_rows(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return contamination.judge(found).where(~F.col("contaminated")).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -84,10 +84,3 @@ def ragged(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     np.cumsum([len(x) for x in arrays], out=offsets[1:])
     values = np.concatenate(arrays) if arrays else np.zeros(0)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=kind))
-
-
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``, by a merge
-    join at every size, as the ids grow with the documents."""
-    ids = materialize(dropped.select("doc_id").distinct())
-    return docs.join(ids.hint("merge"), "doc_id", "left_anti").select(docs.columns)

@@ -15,6 +15,7 @@ from collections.abc import Iterable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from kwhouse.llm.common import map_slices, materialize, utf8
 
@@ -22,6 +23,10 @@ WINDOW = 13  # words
 MIN_SHARE = 20  # a document is contaminated from one hit in so many words
 BLOCK_WORDS = 200_000  # benchmark words in one automaton, about 100 MB
 
+FOUND = (
+    StructType().add("n_words", LongType()).add("spans", ArrayType(ArrayType(IntegerType()))).add("items", ArrayType(LongType()))
+)
+
 # Bytes as the comparison sees them: letters in lower case, digits and all
 # bytes of non-ASCII characters; the rest separates words.
 FOLD = bytes(
@@ -165,12 +170,23 @@ def find_passages(
     order) and ``items`` (ids of the items with windows there).  A null text
     has no words; items without words match nothing; an empty benchmark leaves
     every document without spans.  Each input row gives one output row.
+    """
+    found = scan_rows(docs.select("doc_id", "text"), benchmark, window, block_words)
+    return found.select("row.doc_id", "n_words", "spans", "items")
+
+
+def scan_rows(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS
+) -> DataFrame:
+    """What ``find_passages`` finds, beside the whole ``row`` of ``docs``, so
+    that rows can be judged one by one, whatever their ``doc_id``.
 
     A benchmark beyond ``block_words`` words is searched in blocks, one pass
     over the documents for each, so a worker holds one block at a time.
     """
     context = docs.sparkSession.sparkContext
-    found = docs.select("doc_id", "text")
+    found = docs.select(F.struct(*docs.columns).alias("row"))
+    schema = StructType([*found.schema.fields, *FOUND.fields])
     for k, block in enumerate(_blocks(benchmark, block_words)):
         shared = context.broadcast(PassageAutomaton(block, window))
         if k:
@@ -178,15 +194,15 @@ def find_passages(
         found = map_slices(
             found,
             lambda batch, shared=shared: _scan_batch(batch, shared.value),
-            "doc_id long, text string, n_words long, spans array<array<int>>, items array<long>",
+            schema,
         )
-    return found.drop("text")
+    return found
 
 
 def _scan_batch(batch: pa.RecordBatch, automaton: PassageAutomaton) -> dict:
     earlier = batch.to_pydict() if "spans" in batch.schema.names else {}
     counts, spans, items = [], [], []
-    for k, text in enumerate(utf8(batch["text"])):
+    for k, text in enumerate(utf8(batch["row"].field("text"))):
         words = words_of(text)
         there, ids = automaton.scan(words)
         if earlier:
@@ -196,7 +212,7 @@ def _scan_batch(batch: pa.RecordBatch, automaton: PassageAutomaton) -> dict:
         spans.append([list(x) for x in there])
         items.append(sorted(ids, key=lambda x: (x is None, x)))
     return {
-        "doc_id": batch["doc_id"], "text": batch["text"], "n_words": pa.array(counts, pa.int64()),
+        "row": batch["row"], "n_words": pa.array(counts, pa.int64()),
         "spans": pa.array(spans, pa.list_(pa.list_(pa.int32()))), "items": pa.array(items, pa.list_(pa.int64())),
     }
 
