@@ -5,11 +5,12 @@ personal names are replaced by others of the same kind.  The same person or
 number gets the same surrogate in every document, so references stay intact,
 and different ones get different surrogates.
 
-Numbers and addresses go through a keyed permutation of all values of their
-form, so two can never collide.  Separators, letter case, country codes and
-the validity of a card's check digit stay.  Given names are exchanged within
-their gender and script.  Family names are made from syllables of their
-script; those of one document are checked for collisions and drawn anew.
+Numbers, addresses and family names go through a keyed permutation of all
+values of their form, so two can never collide.  Separators, letter case,
+country codes and the validity of a card's check digit stay.  Given names are
+exchanged within their gender and script.  Family names are made from syllables
+of their script.  A name found once in a document is replaced wherever it
+stands there.
 Without the key no surrogate leads back to the original.
 """
 
@@ -49,6 +50,11 @@ SYLLABLES = {
     "latin": [c + v for c in "bdfgklmnprstvw" for v in "aeiou"],
     "cyrillic": [c + v for c in "бвгдзклмнпрст" for v in "аеиоу"],
 }
+# Common letters of family names; others are spelled by their code point.
+LETTERS = {
+    "latin": "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþßœšžłń",
+    "cyrillic": "абвгдежзийклмнопрстуфхцчшщъыьэюяёіїєґўђјљњћџѓќѕ",
+}
 TITLES = r"Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora"
 KNOWN = {name: group for group, names in GIVEN.items() for name in names}
 NAME = re.compile(
@@ -126,21 +132,24 @@ class Surrogates:
         names = sorted(GIVEN[KNOWN[name]], key=lambda n: self.draw(f"given/{n}", 1 << 64))
         return names[(names.index(name) + 1) % len(names)]
 
-    def family(self, name: str, taken: dict[str, str]) -> str:
-        """A made-up name that no other name in ``taken`` has."""
-        if name not in taken:
-            parts = SYLLABLES["cyrillic" if re.match("[Ѐ-ӿ]", name) else "latin"]
-            attempt = 0
-            while True:
-                number, made = self.draw(f"family/{name}/{attempt}", len(parts) ** 5), ""
-                for _ in range(5):
-                    number, k = divmod(number, len(parts))
-                    made += parts[k]
-                made, attempt = made.capitalize(), attempt + 1
-                if made not in taken.values() and made != name:
-                    break
-            taken[name] = made
-        return taken[name]
+    def family(self, name: str) -> str:
+        """A made-up name that no other name gets.  Its syllables are the
+        digits of a permuted number, at least five and as many as the letters
+        of ``name``, so it is also longer than ``name``."""
+        script = "cyrillic" if re.match("[Ѐ-ӿ]", name) else "latin"
+        parts, digits = SYLLABLES[script], []
+        for c in name.lower():
+            place = LETTERS[script].find(c) + 1
+            digits += [place] if place else [64, *(1 + (ord(c) >> shift & 63) for shift in (12, 6, 0))]
+        digits += [0] * (5 - len(digits))
+        value, made = 0, ""
+        for digit in digits:
+            value = value * len(parts) + digit
+        value = self.permute(f"family/{script}", value, len(parts) ** len(digits))
+        for _ in digits:
+            value, k = divmod(value, len(parts))
+            made += parts[k]
+        return made.capitalize()
 
 
 def check_digit(digits: str) -> int:
@@ -163,12 +172,24 @@ def entities(text: str) -> Iterator[tuple[int, int, str, re.Match]]:
             yield *m.span(), "name", m
 
 
+def mentions(text: str, found: list[tuple[int, int, str, re.Match]]) -> Iterator[tuple[int, int, str, re.Match]]:
+    """Where single names of the persons ``found`` stand in ``text``."""
+    names = [m for *_, kind, m in found if kind == "name"]
+    if names:
+        given = {m["given"] for m in names if m["given"]}
+        family = {m["family"] or m["only"] for m in names} - given
+        either = lambda words: "|".join(sorted(words)) or "(?!)"
+        pattern = rf"\b(?:(?P<given>{either(given)})|(?P<family>{either(family)})|(?P<only>(?!)))\b"
+        yield from ((*m.span(), "name", m) for m in re.finditer(pattern, text))
+
+
 def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with surrogates, and kind and place of each in the new text.
     Of entities that overlap the first counts, then the longest."""
     parts, places, at, size = [], [], 0, 0
-    taken: dict[str, str] = {}
-    for start, end, kind, match in sorted(entities(text), key=lambda e: (e[0], -e[1])):
+    found = list(entities(text))
+    found += mentions(text, found)
+    for start, end, kind, match in sorted(found, key=lambda e: (e[0], -e[1])):
         if start < at:
             continue
         if kind == "name":
@@ -176,7 +197,7 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[tuple
             for group in ("only", "family", "given"):  # from the end, so that places hold
                 if match[group]:
                     a, b = (x - start for x in match.span(group))
-                    made = surrogates.given(match[group]) if group == "given" else surrogates.family(match[group], taken)
+                    made = surrogates.given(match[group]) if group == "given" else surrogates.family(match[group])
                     new = new[:a] + made + new[b:]
         else:
             new = surrogates.email(match[0]) if kind == "email" else surrogates.number(kind, match[0])
