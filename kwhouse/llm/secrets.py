@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -38,27 +39,62 @@ CODES = 128
 
 MARK = "[SECRET]"
 
+SPAN = "struct<start:int,end:int,kind:string,value:string>"
+CUT = "struct<after:int,start:int,end:int>"
+CHUNK = 256  # list items handled at once
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, though lambdas
+    inside may refer to it for each item of a list."""
+    return F.transform(F.array(value), use)[0]
+
+
+def chunks(items: Column) -> Column:
+    """A list as a list of lists with up to ``CHUNK`` items."""
+    count = F.ceil(F.size(items) / CHUNK).cast("int")
+    parts = F.transform(F.sequence(F.lit(1), count), lambda k: F.slice(items, (k - 1) * CHUNK + 1, F.lit(CHUNK)))
+    return F.when(F.size(items) > 0, parts).otherwise(F.slice(parts, 1, 0))
+
+
+def scan(items: Column, state: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Walk along a list.  ``step`` gets the state and an item and returns the
+    next state and a list of what to keep, of type ``kind``.
+
+    Kept items are put together chunk by chunk, as adding to a list copies it:
+    with thousands of items one list alone would take quadratic time."""
+    none = F.array().cast(f"array<{kind}>")
+
+    def add(done: Column, item: Column) -> Column:
+        after, kept = step(done["state"], item)
+        return F.struct(after.alias("state"), F.concat(done["kept"], kept).alias("kept"))
+
+    def join(done: Column, chunk: Column) -> Column:
+        part = F.aggregate(chunk, F.struct(done["state"].alias("state"), none.alias("kept")), add)
+        return once(part, lambda x: F.struct(x["state"].alias("state"), F.concat(done["kept"], x["kept"]).alias("kept")))
+
+    start = F.struct(state.alias("state"), none.alias("kept"))
+    return once(items, lambda x: F.aggregate(chunks(x), start, join, lambda done: done["kept"]))
+
 
 def find(text: Column, kind: str) -> Column:
     """Matches of a kind, from left to right and not overlapping: an array of
     ``start``, ``end`` (code points, end exclusive), ``kind`` and ``value``."""
     pattern = KINDS[kind]
-    none = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    before = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))  # the text between matches
+    before = F.split(text, pattern, -1)  # the text between matches, and the rest
 
-    def place(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["before"])
+    def place(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + F.length(pair["before"])
         end = start + F.length(pair["value"])
         span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return end, F.when(pair["value"].isNotNull(), F.array(span)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
-    pairs = F.arrays_zip(before.alias("before"), values.alias("value"))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda done: done["spans"])
+    spans = scan(F.arrays_zip(before.alias("before"), values.alias("value")), F.lit(0), SPAN, place)
     if kind == "assign":
         value = lambda span: F.regexp_extract(span["value"], f"{ASSIGNED}({VALUE})", 1)
         spans = F.filter(spans, lambda span: F.length(value(span)) >= MIN_VALUE)
-    return F.when(text.rlike(pattern), spans).otherwise(none)  # most texts have no match
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))  # most texts have no match
 
 
 def _pairs(strings: DataFrame) -> Counter:
@@ -106,22 +142,40 @@ def spans(text: Column, ratios: list[float]) -> Column:
     left out where it touches a known form; null text has none."""
     text = F.coalesce(text, F.lit(""))
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
+    order = F.array(*map(F.lit, KINDS))
+    kind = "struct<start:int,order:int,end:int,kind:string>"
+    none = F.array().cast(f"array<{kind}>")
 
     def bits(value: Column) -> Column:
-        code = lambda i: F.ascii(F.substring(value, i, F.lit(1)))
-        steps = F.sequence(F.lit(1), F.length(value) - 1)
-        return F.aggregate(steps, F.lit(0.0), lambda n, i: n + F.get(table, code(i) * CODES + code(i + 1)))
-
-    known = F.concat(*(find(text, kind) for kind in KNOWN))
-    free = lambda span: ~F.exists(known, lambda x: (x["start"] < span["end"]) & (span["start"] < x["end"]))
-    random = F.filter(find(text, "random"), lambda span: (
-        bits(span["value"]) >= MIN_BITS * F.length(span["value"])
-    ) & free(span))
-    order = F.array(*map(F.lit, KINDS))
-    keyed = F.transform(F.concat(known, random), lambda x: F.struct(
-        x["start"].alias("start"), F.array_position(order, x["kind"]).alias("order"), x["end"].alias("end"), x["kind"].alias("kind")
-    ))
-    return F.array_sort(keyed)
+        def total(letters: Column) -> Column:
+            codes = F.transform(letters, F.ascii)
+            steps = F.sequence(F.lit(0), F.length(value) - 2)
+            return once(codes, lambda x: F.aggregate(steps, F.lit(0.0), lambda n, i: n + F.get(table, F.get(x, i) * CODES + F.get(x, i + 1))))
+
+        return once(F.split(value, ""), total)
+
+    def apart(state: Column, span: Column) -> tuple[Column, Column]:
+        """Keep known forms, and a random string once the next span is known
+        not to touch it.  The state is the end of the known forms so far and
+        the random string in question."""
+        random = span["kind"] == "random"
+        waiting = F.filter(state["waiting"], lambda x: random | (x["end"] <= span["start"]))
+        kept = F.concat(waiting, F.when(random, none).otherwise(F.array(span)))
+        free = random & (span["start"] >= state["end"])
+        return F.struct(
+            F.when(random, state["end"]).otherwise(F.greatest(state["end"], span["end"])).alias("end"),
+            F.when(free, F.array(span)).otherwise(none).alias("waiting"),
+        ), kept
+
+    random = F.filter(find(text, "random"), lambda span: bits(span["value"]) >= MIN_BITS * F.length(span["value"]))
+    found = F.array_sort(F.transform(F.concat(*(find(text, x) for x in KNOWN), random), lambda x: F.struct(
+        x["start"].alias("start"), F.array_position(order, x["kind"]).cast("int").alias("order"), x["end"].alias("end"), x["kind"].alias("kind")
+    )))
+    # A last known form of no length lets a waiting string go.
+    end = F.array(F.struct(F.lit(2**31 - 1).alias("start"), F.lit(0).alias("order"), F.lit(2**31 - 1).alias("end"), F.lit("").alias("kind")))
+    start = F.struct(F.lit(0).alias("end"), none.alias("waiting"))
+    kept = lambda x: F.filter(scan(F.concat(x, end), start, kind, apart), lambda span: span["kind"] != "")
+    return once(found, lambda x: F.when(F.size(x) > 0, kept(x)).otherwise(none))
 
 
 def find_secrets(docs: DataFrame, ratios: list[float] | None = None) -> DataFrame:
@@ -131,24 +185,34 @@ def find_secrets(docs: DataFrame, ratios: list[float] | None = None) -> DataFram
     return docs.withColumn("secret_spans", spans(F.col("text"), ratios or train(*samples(docs))))
 
 
+def marked(text: Column, found: Column) -> Column:
+    """``text`` with a mark in place of each span; spans that overlap get one."""
+    def gap(end: Column, span: Column) -> tuple[Column, Column]:
+        cut = F.struct(end.alias("after"), span["start"].alias("start"), F.greatest(end, span["end"]).alias("end"))
+        return cut["end"], F.array(cut)
+
+    def cut(part: Column) -> Column:
+        """The text from the end of the span before a chunk, with its marks.
+        It is taken out once, as finding a place in a long text takes long."""
+        first = part[0]["after"]
+        piece = F.substring(text, first + 1, F.element_at(part, -1)["end"] - first)
+        between = lambda x, here: F.substring(here, x["after"] - first + 1, F.greatest(x["start"] - x["after"], F.lit(0)))
+        mark = lambda x: F.when((x["start"] >= x["after"]), F.lit(MARK)).otherwise("")
+        return once(piece, lambda here: F.array_join(F.transform(part, lambda x: F.concat(between(x, here), mark(x))), ""))
+
+    def whole(cuts: Column) -> Column:
+        rest = F.substring(text, F.element_at(cuts, -1)["end"] + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(chunks(cuts), cut), ""), rest)
+
+    return once(scan(found, F.lit(0), CUT, gap), whole)
+
+
 def redact(docs: DataFrame, ratios: list[float] | None = None) -> DataFrame:
     """The same rows and columns, with a mark in place of each secret; secrets
     that overlap get one.  Texts without secrets stay as they are."""
-    found = find_secrets(docs, ratios)
     text = F.col("text")
-
-    def cut(done: Column, span: Column) -> Column:
-        start = F.greatest(span["start"], done["at"])
-        kept = F.substring(text, done["at"] + 1, start - done["at"])
-        apart = (span["start"] >= done["at"])
-        return F.struct(
-            F.greatest(span["end"], done["at"]).alias("at"),
-            F.concat(done["text"], F.when(apart, F.concat(kept, F.lit(MARK))).otherwise("")).alias("text"),
-        )
-
-    rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
-    clean = F.aggregate("secret_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut, rest)
-    return found.withColumn("text", F.when(F.size("secret_spans") > 0, clean).otherwise(text)).drop("secret_spans")
+    found = spans(text, ratios or train(*samples(docs)))
+    return docs.withColumn("text", once(found, lambda x: F.when(F.size(x) > 0, marked(text, x)).otherwise(text)))
 
 
 def listed(found: Column) -> Column:
