@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kwhouse.llm import bpe, contamination, language, secrets, simhash
-from kwhouse.llm.common import Steps, materialize
+from kwhouse.llm.common import Steps, materialize, remove_folder, steps_removed
 from kwhouse.session import work_root
 
 
@@ -23,22 +23,25 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = language.train(docs)
     if model is None:
         return docs.where(F.coalesce(language.has_letter("text"), F.lit(False)))
-    guessed = language.identify(docs, model).where(F.col("lang_pred") != language.NO_LANGUAGE)
-    return guessed.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    # Whole rows go along in one column, so that no name of theirs can clash.
+    guessed = language.identify(docs.select(F.struct("*").alias("row"), "text"), model)
+    row = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    return guessed.where(F.col("lang_pred") != language.NO_LANGUAGE).select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each near-duplicate group: the one with the smallest
     ``doc_id``; rows without one come last.  Rows are told apart by a key of
     their own, which is stored with them, as a ``doc_id`` may repeat."""
-    rows = Steps(spark).write("rows", docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), simhash.SHINGLE_WORDS, simhash.MAX_BITS)
-    groups = groups.select(F.col("doc_id").alias("_row"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    rows = Steps(spark).write("rows", docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
+    texts = rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text"))
+    groups = simhash.near_duplicates(texts, simhash.SHINGLE_WORDS, simhash.MAX_BITS).select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")
     # Merge joins at every size, as the keys grow with the documents.
-    firsts = rows.select("_row", "doc_id").join(groups.hint("merge"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
-    kept = materialize(firsts.select("first._row"))
-    return rows.join(kept.hint("merge"), "_row", "left_semi").select(docs.columns)
+    named = rows.select("key", F.col("row.doc_id").alias("doc_id"))
+    firsts = named.join(groups.hint("merge"), "key").groupBy("component_id").agg(F.min(order).alias("first"))
+    kept = materialize(firsts.select("first.key"))
+    return rows.join(kept.hint("merge"), "key", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -69,10 +72,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokens of ``documents``.  Each stage's result is written to the
-    session's shared work folder and read again by the next."""
+    session's shared work folder, read again by the next and then removed."""
     folder = f"{work_root(spark)}/corpus/{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    earlier = None
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        with steps_removed():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+        if earlier:
+            remove_folder(spark, f"{folder}/{earlier}")
+        earlier = name
     return docs
