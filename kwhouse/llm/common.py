@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -30,21 +31,43 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller made in the same run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class Steps:
     """Intermediate tables that are removed once later ones are written.  They
     take less room than checkpoints and lie in the shared work folder."""
 
+    made: list[Steps] | None = None
+
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self.folder = f"{work_root(spark)}/steps/{uuid.uuid4().hex}"
+        if Steps.made is not None:
+            Steps.made.append(self)
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         frame.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.schema(frame.schema).parquet(f"{self.folder}/{name}")
 
     def remove(self) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        remove_folder(self.spark, self.folder)
+
+
+@contextmanager
+def steps_removed() -> Iterator[None]:
+    """Remove at the end all intermediate tables made inside.  What is computed
+    from them must be stored by then."""
+    Steps.made = []
+    try:
+        yield
+    finally:
+        made, Steps.made = Steps.made, None
+        for steps in made:
+            steps.remove()
 
 
 def share_package(frame: DataFrame) -> None:
