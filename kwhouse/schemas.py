@@ -89,6 +89,17 @@ LANDING_REJECTS = _struct(
     ("reason", STRING),
 )
 
+# A delivered CSV file, and what becomes of its lines.
+EXPORT_FILES = _struct(("file_id", BIGINT), ("source_file", STRING), ("received_at", TS), ("content", STRING))
+EXPORT_STAGING = _struct(STAGING_FIELDS[0], ("file_id", BIGINT), ("line_no", INT), *STAGING_FIELDS[1:])
+EXPORT_REJECTS = _struct(
+    ("file_id", BIGINT),
+    ("source_file", STRING),
+    ("line_no", INT),
+    ("line", STRING),
+    ("reason", STRING),
+)
+
 # Vehicle dimension as stored under the first schema, with age in whole years.
 VEHICLE_DIM_V1 = _struct(
     ("vehicle_key", BIGINT),

@@ -35,6 +35,10 @@ def session_landing(spark: SparkSession, folder: str) -> DataFrame:
     return read_landing(spark, table_path(folder, "session_landing"))
 
 
+def export_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(schemas.EXPORT_FILES).parquet(table_path(folder, "export_files"))
+
+
 def vehicle_dim_v1(spark: SparkSession, folder: str) -> DataFrame:
     return read_vehicle_dim_v1(spark, table_path(folder, "vehicle_dim_v1"))
 
