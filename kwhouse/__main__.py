@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from kwhouse.plans import checks, exports, ingest, reports, staging, streams, summaries, usage, warehouse
+from kwhouse.plans import additions, checks, exports, ingest, reports, staging, streams, summaries, usage, warehouse
 
-MODULES = (staging, warehouse, reports, summaries, checks, ingest, exports, streams, usage)
+MODULES = (staging, warehouse, reports, summaries, checks, ingest, additions, exports, streams, usage)
 
 
 def jobs() -> dict:

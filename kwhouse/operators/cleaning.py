@@ -283,12 +283,13 @@ def drop_outliers(
     return fact.filter(keep_unless(bad))
 
 
-def _repair(kept: DataFrame, staging: DataFrame) -> DataFrame:
-    """The value repairs of the clean-first load on deduplicated ``staging``."""
+def _repair(kept: DataFrame, mean: DataFrame) -> DataFrame:
+    """The value repairs of the clean-first load on deduplicated records, with
+    the ``mean`` temperature of all of them."""
     return (
         kept.transform(cost_normalize)
         .transform(fill_zero)
-        .transform(impute_mean, mean=mean_of_last(staging, "temperature_c"))
+        .transform(impute_mean, mean=mean)
         .transform(standardize_text)
     )
 
@@ -300,7 +301,13 @@ def etl_clean(staging: DataFrame) -> DataFrame:
     The temperature mean is taken after deduplication but before invalid rows
     are removed, and a NULL battery filled with 0 is then removed as invalid.
     """
-    return _repair(dedup_keep_last(staging), staging).transform(drop_invalid)
+    return clean_kept(dedup_keep_last(staging), mean_of_last(staging, "temperature_c"))
+
+
+def clean_kept(kept: DataFrame, mean: DataFrame) -> DataFrame:
+    """The steps of ``etl_clean`` after deduplication.  ``mean`` has the mean
+    temperature in the form of ``column_mean``."""
+    return _repair(kept, mean).transform(drop_invalid)
 
 
 # Columns that each repair of the clean-first load may change.
@@ -326,7 +333,7 @@ def cleaning_audit(staging: DataFrame) -> DataFrame:
     counts = {(step, c): ~F.col(c).eqNullSafe(F.col(f"sent_{c}")) for step, c in repaired}
     counts["drop_invalid", None] = invalid_measures()
     counts |= {("drop_invalid", c): broken for c, broken in impossible_values().items()}
-    totals = _repair(sent, staging).agg(
+    totals = _repair(sent, mean_of_last(staging, "temperature_c")).agg(
         F.count(F.lit(1)).alias("kept"), *(F.count_if(hit).alias(f"n{k}") for k, hit in enumerate(counts.values()))
     )
     removed = (F.col("staged") - F.col("kept")).alias("n")

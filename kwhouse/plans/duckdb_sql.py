@@ -625,3 +625,22 @@ CLEANING_AUDIT_SQL = _with(ETL_CTES[:7]) + " UNION ALL ".join([
     *(_broken(c, f"{c} < 0 OR {c} > 100") for c in ("soc_start_pct", "soc_end_pct")),
     _broken("battery_capacity_kwh", "battery_capacity_kwh <= 0"),
 ])
+
+# --- additions ----------------------------------------------------------------
+
+# The city summary over staging alone and over staging with the accepted landing
+# lines; the inner statement reads the enlarged table under the same name.
+WAREHOUSE_ADD_EXPORTS_SQL = f"""WITH enlarged AS (
+  SELECT {_STAGING_COLS} FROM charge_sessions
+  UNION ALL
+  SELECT * REPLACE (session_id + (SELECT coalesce(max(session_id), 0) FROM charge_sessions) AS session_id)
+  FROM (SELECT {_STAGING_COLS} FROM ({STAGING_INGEST_SQL}))),
+before AS ({MV_MONTHLY_CITY_SUMMARY_SQL}),
+after AS ({MV_MONTHLY_CITY_SUMMARY_SQL.replace("WITH ", "WITH charge_sessions AS (SELECT * FROM enlarged), ", 1)})
+SELECT year, month, location_city,
+  b.total_energy_kwh AS old_total_energy_kwh, a.total_energy_kwh AS new_total_energy_kwh,
+  b.total_cost_usd AS old_total_cost_usd, a.total_cost_usd AS new_total_cost_usd,
+  b.sessions_count AS old_sessions_count, a.sessions_count AS new_sessions_count
+FROM before b FULL JOIN after a USING (year, month, location_city)
+WHERE b.total_energy_kwh IS DISTINCT FROM a.total_energy_kwh OR b.total_cost_usd IS DISTINCT FROM a.total_cost_usd
+  OR b.sessions_count IS DISTINCT FROM a.sessions_count"""
