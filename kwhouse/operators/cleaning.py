@@ -266,21 +266,22 @@ def derive_efficiency(fact: DataFrame) -> DataFrame:
     return fact.withColumn("charging_efficiency", eff)
 
 
-def drop_outliers(
-    fact: DataFrame,
-    max_duration_min: int = 1000,
-    max_energy_kwh: int = 500,
-) -> DataFrame:
-    """Remove implausible fact rows: duration above 1000 minutes, energy above
-    500 kWh, end state of charge above 100 or start below 0.  NULL never removes.
-    Keys keep their gaps."""
+def outlier(max_duration_min: int = 1000, max_energy_kwh: int = 500) -> Column:
+    """Whether a fact row is implausible: duration above 1000 minutes, energy
+    above 500 kWh, end state of charge above 100 or start below 0.  NULL never
+    counts against a row."""
     bad = (
         (F.col("charging_duration_min") > max_duration_min)
         | (F.col("energy_consumed_kwh") > max_energy_kwh)
         | (F.col("soc_end_pct") > 100)
         | (F.col("soc_start_pct") < 0)
     )
-    return fact.filter(keep_unless(bad))
+    return F.coalesce(bad, F.lit(False))
+
+
+def drop_outliers(fact: DataFrame, max_duration_min: int = 1000, max_energy_kwh: int = 500) -> DataFrame:
+    """Remove implausible fact rows.  Keys keep their gaps."""
+    return fact.filter(~outlier(max_duration_min, max_energy_kwh))
 
 
 def _repair(kept: DataFrame, mean: DataFrame) -> DataFrame:

@@ -85,6 +85,8 @@ def _star_join(
             *[c(f"st.{m}").alias(m) for m in MEASURES],
             c("t.start_time").alias("start_time"),
             c("t.end_time").alias("end_time"),
+            c("t.day_of_week").alias("day_of_week"),
+            c("t.time_of_day").alias("time_of_day"),
         )
     )
 

@@ -93,13 +93,11 @@ def fact_grain_check(wh: Tables, rows: Mapping[str, int] | None = None) -> DataF
     r = rows or {}
     users = sized(wh["dim_user"].select("user_key", "user_id"), r.get("dim_user"))
     stations = sized(wh["dim_station"].select("station_key", "station_id"), r.get("dim_station"))
-    times = sized(wh["dim_time"].select("time_key", "start_time"), r.get("dim_time"))
     return (
-        wh["fact_charging_sessions"]
-        .select("user_key", "station_key", "time_key")
+        wh["session_facts"]
+        .select("user_key", "station_key", "start_time")
         .join(users, "user_key")
         .join(stations, "station_key")
-        .join(times, "time_key")
         .groupBy("user_id", "station_id", "start_time")
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > 1)

@@ -153,16 +153,11 @@ def energy_by_temperature(wh: Tables, rows: Mapping[str, int] | None = None) ->
     )
 
 
-def sessions_by_daypart(wh: Tables, rows: Mapping[str, int] | None = None) -> DataFrame:
-    """Session count, mean duration and mean cost per daypart label, busiest first.
-
-    The daypart is not monotonic in the time key, so the fact, reduced to one
-    row per time key, meets the time dimension on time_key.
-    """
-    times = sized(wh["dim_time"].select("time_key", "time_of_day"), _rows(rows, "dim_time"))
+def sessions_by_daypart(wh: Tables) -> DataFrame:
+    """Session count, mean duration and mean cost per daypart label, busiest
+    first.  The stored fact carries the label, so nothing is joined."""
     return (
-        per_key(wh["fact_charging_sessions"], ["time_key"])
-        .join(times, "time_key")
+        per_key(wh["session_facts"], ["time_of_day"])
         .groupBy("time_of_day")
         .agg(
             _sessions().alias("sessions_count"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kwhouse import schemas
 from kwhouse.operators.keys import Keyed
-from kwhouse.plans.warehouse import ETL_JOB, SESSION_FACTS, etl_store, etl_warehouse
+from kwhouse.plans.warehouse import ETL_JOB, FACT, etl_store, etl_warehouse
 from kwhouse.session import ensure_checkpoint_dir, store_root
 from kwhouse.sources import ingest
 from kwhouse.sources.fingerprint import input_fingerprint
@@ -72,18 +72,19 @@ def landing_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_clustered_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the fact clustered by user_key, then vehicle_key, with bloom
     filters on the other lookup keys, and publish it in place of the fact."""
-    wh = etl_warehouse(spark, folder)
     store = etl_store(spark, folder)
-    rows = wh.rows["fact_charging_sessions"]
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fact = clustered(wh[SESSION_FACTS], ["user_key", "vehicle_key", "session_key"], rows, min_files=shuffle_partitions)
     options = clustered_options(["session_key", "station_key", "time_key"])
-    version = store.new_version()
-    entry = store.write("fact_charging_sessions", fact, version, options=options, rows=rows)
-    current = store.current()
-    fingerprint = current["fact_charging_sessions"].fingerprint
-    store.commit(ETL_JOB, fingerprint, [entry])
-    return read_versioned(spark, entry.path, schemas.FACT)
+    while True:
+        etl_warehouse(spark, folder)
+        read = store.current()[FACT]
+        rows = read_versioned(spark, read.path, schemas.SESSION_FACT)
+        fact = clustered(rows, ["user_key", "vehicle_key", "session_key"], read.row_count, min_files=shuffle_partitions)
+        entry = store.write(FACT, fact, store.new_version(), options=options, rows=read.row_count)
+        # A load published meanwhile has other dimensions; its fact is rewritten instead.
+        if store.current()[FACT].version == read.version:
+            store.commit(ETL_JOB, read.fingerprint, [entry])
+            return read_versioned(spark, entry.path, schemas.FACT)
 
 
 def vehicle_age_retype(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,7 @@ def energy_by_temperature(spark: SparkSession, folder: str) -> DataFrame:
 
 def sessions_by_daypart(spark: SparkSession, folder: str) -> DataFrame:
     wh = etl_warehouse(spark, folder)
-    return reports.sessions_by_daypart(wh.tables, wh.rows)
+    return reports.sessions_by_daypart(wh.tables)
 
 
 def monthly_revenue_by_city(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:

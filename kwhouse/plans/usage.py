@@ -6,18 +6,27 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kwhouse.operators import usage
+from kwhouse import schemas
+from kwhouse.operators import audits, usage
 from kwhouse.plans.warehouse import (
     CLEANED_STAGING,
+    FACT,
     FILTERED_STAGING,
     SESSION_FACTS,
     elt_warehouse,
     etl_store,
     etl_warehouse,
+    strict_warehouse,
 )
+from kwhouse.sources.layouts import clustered, clustered_options, curve_position
+from kwhouse.sources.tables import charge_sessions
 
 CUBE = "charging_cube"
+REPORT = "session_report"
+# So many files at least, as each of three filters should skip most of them.
+REPORT_FILES = 64
 
 
 def _sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +79,35 @@ def etl_elt_fact_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions that only the clean-first load keeps, and why the other lost them."""
     etl, elt = etl_warehouse(spark, folder), elt_warehouse(spark, folder)
     return usage.load_differences(etl[SESSION_FACTS], elt[SESSION_FACTS], elt[FILTERED_STAGING])
+
+
+def billing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions billed far above or below the usual price of their charger type."""
+    wh = strict_warehouse(spark, folder)
+    return audits.billing_audit(wh.tables, wh.rows)
+
+
+def evicted_valid_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid sessions lost to an invalid re-send, with their energy and cost."""
+    return audits.evicted_valid_sessions(charge_sessions(spark, folder))
+
+
+def user_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's new users who come back in later months."""
+    return audits.user_retention_cohorts(_sessions(spark, folder))
+
+
+def session_report_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild and store the flat table of all sessions; return it as stored.
+
+    Rows lie along a space-filling curve through station, start time and user,
+    so that a filter on any of them, or on several, reads few files.  Keys
+    follow the order of what they stand for, so they serve as ranks."""
+    wh, store = etl_warehouse(spark, folder), etl_store(spark, folder)
+    rank = lambda key, dim: F.col(key) / F.lit(wh.rows[dim] + 1)
+    place = curve_position([rank("user_key", "dim_user"), rank("station_key", "dim_station"), rank("time_key", "dim_time")])
+    flat = audits.session_report(wh.tables, wh.rows).withColumn("place", place)
+    rows = wh.rows[FACT]
+    ordered = clustered(flat, ["place"], rows, REPORT_FILES).select(*schemas.SESSION_REPORT.names)
+    store.publish(REPORT, {REPORT: ordered}, options={REPORT: clustered_options(["user_id", "station_id"])})
+    return store.read(REPORT, schemas.SESSION_REPORT)

@@ -1,9 +1,9 @@
 """DuckDB statements that state independently what the usage jobs return."""
 
-from kwhouse.plans.duckdb_sql import ELT_CTES, ETL_CTES, _elt, _etl, _with
+from kwhouse.plans.duckdb_sql import _INVALID, ELT_CTES, ETL_CTES, _cost_rule, _elt, _etl, _with
 
 # One row per session: members that also agree on charger type and labels.
-_STRICT = """strict AS (SELECT r.session_id, r.energy_consumed_kwh, r.charging_cost_usd, u.user_id, u.user_type,
+_STRICT = """strict AS (SELECT r.session_id, row_number() OVER (ORDER BY r.session_id) AS session_key, r.energy_consumed_kwh, r.charging_cost_usd, u.user_id, u.user_type,
     s.station_id, s.location_city, s.charger_type, t.start_time, t.end_time
   FROM e_fact_raw r JOIN e_dim_user u USING (user_key) JOIN e_dim_station s USING (station_key) JOIN e_dim_time t USING (time_key)
   WHERE st_charger IS NOT DISTINCT FROM s_charger AND st_dow IS NOT DISTINCT FROM t_dow AND st_tod IS NOT DISTINCT FROM t_tod)"""
@@ -85,3 +85,50 @@ ETL_ELT_FACT_DIFF_SQL = (
   WHEN any_value(c.temperature_c) IS NULL THEN 'environment_lookup' ELSE 'drop_outliers' END AS removed_by, count(*) AS fact_rows
 FROM e_fact_raw JOIN charge_sessions c USING (session_id) WHERE session_id NOT IN (SELECT session_id FROM kept) GROUP BY session_id"""
 )
+
+BILLING_AUDIT_SQL = _etl(
+    """SELECT session_key, user_id, station_id, start_time, p.charger_type, energy_consumed_kwh, charging_cost_usd, price_per_kwh, usual_price_per_kwh,
+  CASE WHEN price_per_kwh > 10 * usual_price_per_kwh THEN 'too_high' ELSE 'too_low' END AS finding
+FROM priced p JOIN usual u ON p.charger_type IS NOT DISTINCT FROM u.charger_type
+WHERE price_per_kwh > 10 * usual_price_per_kwh OR 10 * price_per_kwh < usual_price_per_kwh""",
+    [
+        _STRICT,
+        """priced AS (SELECT *, CAST(CAST((2000000 * c + e) // (2 * e) AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(18,6)) AS price_per_kwh,
+    (2000000 * c + e) // (2 * e) AS millionths
+  FROM (SELECT *, CAST(charging_cost_usd * 100 AS BIGINT) AS c, CAST(energy_consumed_kwh * 100 AS BIGINT) AS e FROM strict WHERE energy_consumed_kwh > 0))""",
+        """ranked AS (SELECT charger_type, millionths, row_number() OVER (PARTITION BY charger_type ORDER BY millionths) AS k,
+    count(*) OVER (PARTITION BY charger_type) AS n FROM priced)""",
+        """usual AS (SELECT charger_type, CAST(CAST((sum(millionths) + count(*) // 2) // count(*) AS DECIMAL(38,0)) * 0.000001 AS DECIMAL(18,6)) AS usual_price_per_kwh
+  FROM ranked WHERE k IN ((n + 1) // 2, n // 2 + 1) GROUP BY charger_type)""",
+    ],
+)
+
+# Each record judged as if it were the last of its key.
+EVICTED_VALID_SESSIONS_SQL = f"""WITH judged AS (SELECT session_id, user_id, station_id, start_time,
+    CAST(coalesce(energy_consumed_kwh, 0) AS DECIMAL(8,2)) AS energy_consumed_kwh, {_cost_rule('charging_cost_usd')} AS charging_cost_usd,
+    NOT coalesce({_INVALID}, false) AND battery_capacity_kwh IS NOT NULL AS valid
+  FROM charge_sessions WHERE user_id IS NOT NULL AND station_id IS NOT NULL AND start_time IS NOT NULL)
+SELECT a.session_id, b.session_id AS evicted_by, a.user_id, a.station_id, a.start_time, a.energy_consumed_kwh, a.charging_cost_usd
+FROM judged a JOIN judged b USING (user_id, station_id, start_time)
+WHERE a.valid AND NOT b.valid AND a.session_id < b.session_id AND NOT EXISTS (
+  SELECT 1 FROM judged c WHERE c.user_id = a.user_id AND c.station_id = a.station_id AND c.start_time = a.start_time
+    AND (c.session_id > b.session_id OR c.valid AND c.session_id > a.session_id))"""
+
+USER_RETENTION_COHORTS_SQL = _etl(
+    """SELECT cohort_month, CAST(m.since AS INTEGER) AS months_since, count(DISTINCT f.user_id) AS cohort_users,
+  count(DISTINCT s.user_id) AS active_users,
+  CAST(CAST((20000 * count(DISTINCT s.user_id) + count(DISTINCT f.user_id)) // (2 * count(DISTINCT f.user_id)) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(5,2)) AS retention_pct
+FROM firsts f JOIN range(0, 2000) m(since)
+  ON f.cohort_month + to_months(CAST(m.since AS INTEGER)) <= (SELECT max(start_time) FROM strict)
+LEFT JOIN strict s ON s.user_id = f.user_id AND date_trunc('month', s.start_time) = f.cohort_month + to_months(CAST(m.since AS INTEGER))
+GROUP BY ALL""",
+    [_STRICT, "firsts AS (SELECT user_id, CAST(date_trunc('month', min(start_time)) AS DATE) AS cohort_month FROM strict GROUP BY user_id)"],
+)
+
+SESSION_REPORT_TABLE_SQL = _etl(
+    """SELECT session_key, user_id, user_type, vehicle_model, battery_capacity_kwh, vehicle_age_years, station_id, location_city, charger_type,
+  start_time, end_time, date, day_of_week, month, year, time_of_day, temperature_c,
+  energy_consumed_kwh, charging_cost_usd, charging_duration_min, distance_driven_km, soc_start_pct, soc_end_pct
+FROM e_fact JOIN e_dim_user USING (user_key) JOIN e_dim_vehicle USING (vehicle_key) JOIN e_dim_station USING (station_key)
+  JOIN e_dim_time USING (time_key) JOIN e_dim_env USING (environment_key)"""
+)

@@ -19,7 +19,7 @@ count is known before the fact join decides what to broadcast.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +47,13 @@ CLEANED_STAGING = "staging_cleaned"
 FILTERED_STAGING = "staging_filtered"
 LOADED_PREFIX = "loaded_"
 
-# The published fact with the session id and times of each row.
+FACT = "fact_charging_sessions"
+# The published fact with the session id, times and daypart of each row.
 SESSION_FACTS = "session_facts"
 
+# The fact at one row per session, made from the published warehouse.
+STRICT_JOB, STRICT_FACTS = "fact_load_strict_grain", "strict_facts"
+
 # The fact is stored by user and vehicle; a hot pair may span several files.
 FACT_ORDER = ("user_key", "vehicle_key", "session_key")
 FACT_OPTIONS = clustered_options(["session_key", "station_key", "time_key"])
@@ -83,10 +87,14 @@ def _schema(name: str):
 def _open(spark: SparkSession, entries: Mapping[str, Entry], elt: bool = False) -> Warehouse:
     tables, rows = {}, {}
     for name, entry in entries.items():
-        schema = schemas.FACT_ELT if (elt and name == "fact_charging_sessions") else _schema(name)
-        tables[name] = read_versioned(spark, entry.path, schema)
         rows[name] = entry.row_count
-        if name == "fact_charging_sessions":
+        if name == FACT and elt:
+            kept = read_versioned(spark, entry.path, schemas.MARKED_FACT).filter(~F.col("outlier"))
+            tables[FACT] = kept.select(*schemas.FACT_ELT.names)
+            tables[SESSION_FACTS] = kept.select(*schemas.SESSION_FACT_COLUMNS)
+            continue
+        tables[name] = read_versioned(spark, entry.path, _schema(name))
+        if name == FACT:
             tables[SESSION_FACTS] = read_versioned(spark, entry.path, schemas.SESSION_FACT)
     return Warehouse(tables, rows)
 
@@ -125,8 +133,12 @@ def run_etl_load(spark: SparkSession, staging: DataFrame, store: TableStore, fin
 
 def run_elt_load(spark: SparkSession, staging: DataFrame, store: TableStore, fingerprint: str = "") -> Warehouse:
     """Filter staging, load dimensions and fact, transform in the warehouse,
-    then publish.  The as-loaded vehicle, time and fact tables are kept under
-    a ``loaded_`` prefix."""
+    then publish.
+
+    The as-loaded vehicle, time and fact tables are kept under a ``loaded_``
+    prefix.  The fact is stored once for both of its states: rows that the
+    transformation removes are marked, and readers of the final fact skip them.
+    """
     version = store.new_version()
     filtered_entry = store.write(FILTERED_STAGING, cleaning.elt_filter(staging), version)
     filtered = read_versioned(spark, filtered_entry.path, schemas.STAGING)
@@ -134,30 +146,23 @@ def run_elt_load(spark: SparkSession, staging: DataFrame, store: TableStore, fin
     dims = {n: k.frame for n, k in keyed.items()}
     rows = {n: k.rows for n, k in keyed.items()}
     fact = load_fact_elt(filtered, dims, dim_rows=rows)
-    rows["fact_charging_sessions"] = fact.rows
-    loaded_names = ("dim_vehicle", "dim_time", "fact_charging_sessions")
-    frames, frame_rows = {}, {}
-    for name, df in {**dims, "fact_charging_sessions": fact.frame}.items():
-        target = LOADED_PREFIX + name if name in loaded_names else name
+    marked = cleaning.derive_efficiency(fact.frame).withColumn("outlier", cleaning.outlier()).select(*schemas.MARKED_FACT.names)
+    frames, frame_rows = {FACT: clustered(marked, FACT_ORDER, fact.rows)}, {FACT: fact.rows}
+    for name, df in dims.items():
+        target = LOADED_PREFIX + name if name in ("dim_vehicle", "dim_time") else name
         frames[target] = df
         frame_rows[target] = rows[name]
     written = _write_all(store, version, frames, frame_rows)
     _release(*keyed.values(), fact)
     written[FILTERED_STAGING] = filtered_entry
-    # Transform inside the warehouse: read the loaded tables back, repair, derive.
-    loaded = {n: read_versioned(spark, e.path, _schema(n)) for n, e in written.items()}
-    loaded_fact = read_versioned(spark, written[LOADED_PREFIX + "fact_charging_sessions"].path, schemas.SESSION_FACT)
-    final = {
-        "dim_vehicle": cleaning.repair_battery(loaded[LOADED_PREFIX + "dim_vehicle"]),
-        "dim_time": cleaning.derive_daypart(loaded[LOADED_PREFIX + "dim_time"]),
-        "fact_charging_sessions": clustered(
-            cleaning.drop_outliers(cleaning.derive_efficiency(loaded_fact)), FACT_ORDER, fact.rows
-        ),
-    }
+    written[LOADED_PREFIX + FACT] = replace(written[FACT], table_name=LOADED_PREFIX + FACT)
+    # Transform inside the warehouse: read the loaded tables back and repair.
+    loaded = {n: read_versioned(spark, written[LOADED_PREFIX + n].path, _schema(n)) for n in ("dim_vehicle", "dim_time")}
+    final = {"dim_vehicle": cleaning.repair_battery(loaded["dim_vehicle"]), "dim_time": cleaning.derive_daypart(loaded["dim_time"])}
     # Repairs keep every vehicle and time member, so their counts are known.
-    written.update(
-        _write_all(store, version, final, {"dim_vehicle": rows["dim_vehicle"], "dim_time": rows["dim_time"]})
-    )
+    written.update(_write_all(store, version, final, {n: rows[n] for n in final}))
+    kept = read_versioned(spark, written[FACT].path, schemas.MARKED_FACT).filter(~F.col("outlier")).count()
+    written[FACT] = replace(written[FACT], row_count=kept)
     entries = store.commit(ELT_JOB, fingerprint, list(written.values()))
     return _open(spark, entries, elt=True)
 
@@ -279,11 +284,24 @@ def derive_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.derive_efficiency(fact).select("session_key", "charging_efficiency")
 
 
-def fact_load_strict_grain(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean-first fact at one row per cleaned session: station and time
-    members must also match charger type and labels (NULL matches NULL)."""
-    from kwhouse.operators.facts import fact_load_etl as build_fact
+def strict_warehouse(spark: SparkSession, folder: str, reuse: bool = True) -> Warehouse:
+    """The clean-first warehouse with its fact at one row per cleaned session,
+    which is stored next to it."""
+    wh, store = etl_warehouse(spark, folder), etl_store(spark, folder)
+    source = store.current()[CLEANED_STAGING].version
+    found = store.find(STRICT_JOB, source, [STRICT_FACTS]) if reuse else None
+    if not found:
+        dims = {n: wh[n] for n in schemas.WAREHOUSE_TABLES if n.startswith("dim_")}
+        fact = load_fact_etl(wh[CLEANED_STAGING], dims, strict_grain=True, dim_rows=wh.rows)
+        entry = store.write(STRICT_FACTS, fact.frame, store.new_version(), rows=fact.rows)
+        fact.release()
+        found = store.commit(STRICT_JOB, source, [entry])
+    facts = read_versioned(spark, found[STRICT_FACTS].path, schemas.SESSION_FACT)
+    tables = {**wh.tables, SESSION_FACTS: facts, FACT: facts.select(*schemas.FACT_COLUMNS)}
+    return Warehouse(tables, {**wh.rows, FACT: found[STRICT_FACTS].row_count})
+
 
-    wh = etl_warehouse(spark, folder)
-    dims = {n: wh[n] for n in schemas.WAREHOUSE_TABLES if n.startswith("dim_")}
-    return build_fact(wh[CLEANED_STAGING], dims, strict_grain=True, dim_rows=wh.rows)
+def fact_load_strict_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the clean-first fact at one row per cleaned session: station and
+    time members must also match charger type and labels (NULL matches NULL)."""
+    return strict_warehouse(spark, folder, reuse=False)[FACT]

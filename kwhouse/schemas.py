@@ -7,6 +7,7 @@ that a change in an input file shows up as an error rather than a silent cast.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -152,10 +153,12 @@ FACT_COLUMNS = [name for name, _ in FACT_FIELDS]
 # The stored fact also keeps where each row comes from, so that reports by
 # calendar and session need no join with the time dimension, which is as large
 # as the fact.
-SESSION_FACT = _struct(*FACT_FIELDS, ("session_id", BIGINT), ("start_time", TS), ("end_time", TS))
+SESSION_FACT = _struct(*FACT_FIELDS, ("session_id", BIGINT), ("start_time", TS), ("end_time", TS), ("day_of_week", STRING), ("time_of_day", STRING))
 SESSION_FACT_COLUMNS = SESSION_FACT.names
 # The load-first fact carries a derived efficiency column.
 FACT_ELT = _struct(*FACT_FIELDS, ("charging_efficiency", dec(18, 6)))
+# It is stored once, as loaded, with a mark on the rows that are removed later.
+MARKED_FACT = StructType([*SESSION_FACT.fields, FACT_ELT["charging_efficiency"], *_struct(("outlier", BooleanType()))])
 
 WAREHOUSE_TABLES = [
     "dim_user",
@@ -212,6 +215,15 @@ MV_STATION = _struct(
     ("total_cost_usd", TOTAL),
     ("avg_duration_min", TOTAL),
 )
+# One flat row for each fact row, with the attributes of its members.
+SESSION_REPORT = StructType(
+    [
+        FACT["session_key"],
+        *[f for dim in (DIM_USER, DIM_VEHICLE, DIM_STATION, DIM_TIME, DIM_ENVIRONMENT) for f in dim.fields[1:]],
+        *FACT.fields[6:],
+    ]
+)
+
 SUMMARY_SCHEMAS = {
     "mv_monthly_city_summary": MV_CITY,
     "mv_monthly_user_type_summary": MV_USER_TYPE,

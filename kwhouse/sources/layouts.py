@@ -29,9 +29,24 @@ def clustered(df: DataFrame, cluster_by: Sequence[str], rows: int, min_files: in
     return df.repartitionByRange(files, *cols).sortWithinPartitions(*cols)
 
 
+def curve_position(ranks: Sequence[Column], bits: int = 12) -> Column:
+    """Place of a row on a space-filling curve (Z-order) through several
+    columns.  ``ranks`` say how far up each column's order the value stands,
+    from 0 to below 1.  Rows close on the curve are close in every column, so a
+    range of it has narrow ranges of all of them."""
+    steps = [F.least(F.floor(rank * (1 << bits)), F.lit((1 << bits) - 1)).cast("bigint") for rank in ranks]
+    place = F.lit(0).cast("bigint")
+    for bit in range(bits):
+        for k, step in enumerate(steps):
+            place = place.bitwiseOR(F.shiftleft(F.shiftright(step, bit).bitwiseAND(F.lit(1)), bit * len(steps) + k))
+    return place
+
+
 def clustered_options(bloom_columns: Sequence[str] = ()) -> dict[str, str]:
     """Writer options: small row groups and bloom filters on secondary columns."""
     options = {"parquet.block.size": str(ROW_GROUP_BYTES)}
+    if bloom_columns:  # as large as the values need, not the largest allowed
+        options["parquet.bloom.filter.adaptive.enabled"] = "true"
     for c in bloom_columns:
         options[f"parquet.bloom.filter.enabled#{c}"] = "true"
     return options

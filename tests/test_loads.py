@@ -97,13 +97,13 @@ def test_two_charger_types_multiply_facts(spark, work_dir):
     assert etl.rows["fact_charging_sessions"] == 4
     grain = quality.fact_grain_check(etl.tables)
     assert grain.count() == 2
-    from kwhouse.operators.facts import fact_load_etl
+    from kwhouse.operators.facts import load_fact_etl
 
     dims = {n: etl[n] for n in ("dim_user", "dim_vehicle", "dim_station", "dim_time", "dim_environment")}
-    strict = fact_load_etl(etl["staging_cleaned"], dims, strict_grain=True)
+    strict = load_fact_etl(etl["staging_cleaned"], dims, strict_grain=True).frame
     assert strict.count() == 2
     assert [r.session_key for r in strict.orderBy("session_key").collect()] == [1, 2]
-    assert quality.fact_grain_check({**etl.tables, "fact_charging_sessions": strict}).count() == 0
+    assert quality.fact_grain_check({**etl.tables, "session_facts": strict}).count() == 0
 
 
 def test_label_pairs_multiply_facts_and_elt_rederives(spark, work_dir):

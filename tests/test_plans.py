@@ -52,7 +52,7 @@ def test_reports_run_without_python_workers(spark, data_dir):
     wh = etl_warehouse(spark, f"{data_dir}/sf0.001")
     for df in (
         reports.monthly_energy_by_city(wh.tables, wh.rows),
-        reports.sessions_by_daypart(wh.tables, wh.rows),
+        reports.sessions_by_daypart(wh.tables),
         wh["staging_cleaned"],
     ):
         plan = _plan(df)

@@ -13,8 +13,10 @@ DEC, JAN, MAR = dt.datetime(2023, 12, 31, 23, 30), dt.datetime(2024, 1, 1, 0, 10
 
 @pytest.fixture(scope="module")
 def wh(spark):
+    dayparts = {1: "Night", 2: "Night", 3: "Night", 4: "Evening", 5: "Morning"}
+
     def fact(key, user, station, start, energy, cost, minutes, vehicle=1, env=1):
-        return (key, user, vehicle, station, key, env, D(energy), D(cost), minutes, D(1), D(1), D(2), key, start, start)
+        return (key, user, vehicle, station, key, env, D(energy), D(cost), minutes, D(1), D(1), D(2), key, start, start, None, dayparts[key])
 
     facts = spark.createDataFrame([
         fact(1, 1, 1, DEC, "10.00", "1.00", 10),
@@ -34,8 +36,6 @@ def wh(spark):
             [(1, D("59.99")), (2, D("60")), (3, D("80"))], "vehicle_key long, battery_capacity_kwh decimal(6,2)"),
         "dim_environment": spark.createDataFrame(
             [(1, D("-0.05")), (2, D("0.04"))], "environment_key long, temperature_c decimal(5,2)"),
-        "dim_time": spark.createDataFrame(
-            [(1, "Night"), (2, "Night"), (3, "Night"), (4, "Evening"), (5, "Morning")], "time_key long, time_of_day string"),
     }
 
 

@@ -17,6 +17,10 @@ CASES = [
     (jobs.user_charging_profile, R.USER_CHARGING_PROFILE_SQL),
     (jobs.charging_cube, R.CHARGING_CUBE_SQL),
     (jobs.etl_elt_fact_diff, R.ETL_ELT_FACT_DIFF_SQL),
+    (jobs.billing_audit, R.BILLING_AUDIT_SQL),
+    (jobs.evicted_valid_sessions, R.EVICTED_VALID_SESSIONS_SQL),
+    (jobs.user_retention_cohorts, R.USER_RETENTION_COHORTS_SQL),
+    (jobs.session_report_table, R.SESSION_REPORT_TABLE_SQL),
 ]
 
 
@@ -69,3 +73,22 @@ def test_daily_change_does_not_bridge_gaps(spark):
         ("day", 1): (D("5.00"), None), ("day", 2): (D("8.50"), D("3.50")), ("day", 4): (D("1.00"), None),
         ("year", 1): (D("14.50"), None),
     }
+
+
+def test_filters_skip_most_of_the_report_table(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    table = jobs.session_report_table(spark, f"{data_dir}/sf0.001")
+    files = [pq.ParquetFile(x.removeprefix("file://")).metadata.row_group(0) for x in table.inputFiles() if x.endswith(".parquet")]
+    places = {name: k for k, name in enumerate(table.columns)}
+
+    def share(**ranges):
+        """Share of the files whose smallest and largest values meet all ranges."""
+        met = [all(f.column(places[c]).statistics.min <= b and a <= f.column(places[c]).statistics.max for c, (a, b) in ranges.items()) for f in files]
+        return sum(met) / len(met)
+
+    user, station = (table.groupBy(c).count().orderBy("count", c).first()[0] for c in ("user_id", "station_id"))
+    june, july = dt.datetime(2024, 6, 1), dt.datetime(2024, 7, 1)
+    assert len(files) > 40
+    assert share(user_id=(user, user)) < 0.5 and share(start_time=(june, june + dt.timedelta(7))) < 0.5
+    assert share(station_id=(station, station), start_time=(june, july)) < 0.25
