@@ -12,11 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from kwhouse.llm.common import materialize
+from kwhouse.llm.common import Steps, materialize, remove_folder
 
 DAMPING = 0.85
-PRECISION = 1e-6  # ranks that grow by a smaller part have settled
-MIN_DISTRUST = 0.01  # distrust beyond trust, where 1 is that of a host with blocked neighbours only
+PRECISION = 1e-3  # ranks that grow by a smaller part have settled
+# Distrust beyond trust from which a host is blocked, as a part of the most it
+# could receive: so many times the average host's, or this part if that is less.
+TIMES_AVERAGE, MOST_DISTRUST = 3, 0.5
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?(//[^/?#"'\s>]+)"""
@@ -74,34 +76,41 @@ def received(links: DataFrame, seeds: DataFrame) -> DataFrame:
     of links that a seed's rank is divided among does not matter.
 
     Each round joins the links and sums per host; nothing is collected.  They
-    end when no host's rank grows any more.
+    end when no host's rank grows any more.  Earlier ones are removed.
     """
+    steps = Steps(links.sparkSession)
     degrees = links.groupBy("a").agg(F.count("*").alias("degree"))
-    weighted = materialize(links.join(degrees, "a").select(F.col("a").alias("host"), "b", (DAMPING / F.col("degree")).alias("share")))
+    weighted = steps.write("links", links.join(degrees, "a").select(F.col("a").alias("host"), "b", (DAMPING / F.col("degree")).alias("share")))
     hosts = links.select(F.col("a").alias("host")).union(links.select("b")).distinct()
     zero = F.lit(0.0)
-    ranks = materialize(hosts.join(seeds, "host", "left").select("host", F.coalesce("seed", zero).alias("seed"), zero.alias("rank"), zero.alias("full")))
-    growing = True
+    ranks = steps.write("round0", hosts.join(seeds, "host", "left").select("host", F.coalesce("seed", zero).alias("seed"), zero.alias("rank"), zero.alias("full")))
+    growing, number = True, 0
     while growing:
+        number += 1
         sums = weighted.join(ranks, "host").groupBy(F.col("b").alias("host")).agg(
             F.sum((F.col("seed") + F.col("rank")) * F.col("share")).alias("new_rank"),
             F.sum((1 + F.col("full")) * F.col("share")).alias("new_full"),
         )
-        ranks = materialize(ranks.join(sums, "host", "left").select(
+        ranks = steps.write(f"round{number}", ranks.join(sums, "host", "left").select(
             "host", "seed", F.coalesce("new_rank", zero).alias("rank"), F.coalesce("new_full", zero).alias("full"),
             (F.coalesce("new_full", zero) - F.col("full")).alias("growth"),
         ))
+        remove_folder(links.sparkSession, f"{steps.folder}/round{number - 1}")
         growing = not ranks.where(F.col("growth") > PRECISION * F.col("full")).isEmpty()
-    return ranks.where("full > 0").select("host", (F.col("rank") / F.col("full")).alias("part"))
+    parts = materialize(ranks.where("full > 0").select("host", (F.col("rank") / F.col("full")).alias("part")))
+    steps.remove()
+    return parts
 
 
 def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` (allow or
     block) of each page: the rule's, or else the host's.
 
-    A host is blocked if the distrust that it receives exceeds the trust by
-    ``MIN_DISTRUST``, each as a part of the most it could receive.  A host's seed is the share of its pages that rules allow
-    or block; it counts for others only.  Pages without links to or from
+    A host is blocked if the distrust that it receives, less the trust, stands
+    out: it is ``TIMES_AVERAGE`` times the average host's, or ``MOST_DISTRUST``
+    of the most it could be.  Where all hosts link to each other, a few blocked
+    ones thus leave the others alone.  A host's seed is the share of its pages
+    that rules allow or block; it counts for others only.  Pages without links to or from
     judged hosts are allowed, as are those with null or malformed URLs, whose
     host and path are empty.  Each input row gives one output row.
     """
@@ -117,7 +126,9 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         trust = received(links, of("allow")).withColumnRenamed("part", "trust")
         distrust = received(links.select(F.col("b").alias("a"), F.col("a").alias("b")), of("block"))
         beyond = F.col("part") - F.coalesce("trust", F.lit(0.0))
-        blocked = distrust.join(trust, "host", "left").where(beyond > MIN_DISTRUST).select("host", F.lit("block").alias("host_verdict"))
+        average = distrust.agg(F.coalesce(F.avg("part"), F.lit(0.0))).first()[0]
+        limit = min(TIMES_AVERAGE * average, MOST_DISTRUST)
+        blocked = distrust.join(trust, "host", "left").where(beyond > limit).select("host", F.lit("block").alias("host_verdict"))
     judged = judged.join(blocked, "host", "left") if blocked else judged.withColumn("host_verdict", F.lit(None).cast("string"))
     return judged.select("page_id", "host", "path", "rule", F.coalesce("rule_verdict", "host_verdict", F.lit("allow")).alias("verdict"))
 

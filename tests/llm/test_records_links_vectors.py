@@ -46,13 +46,49 @@ def test_rules_and_links_judge_pages(spark):
     }
 
 
-def test_distrust_reaches_all_linking_hosts_and_along_chains(spark):
-    link = '<a href="http://{}/">'.format
+PAGES = "page_id long, url string, html string"
+link = '<a href="http://{}/">'.format
+
+
+def test_distrust_reaches_all_linking_hosts_and_fades_along_chains(spark):
     pages = [(0, "http://spam.net/", "")] + [(k, f"http://h{k}.com/", link("spam.net")) for k in range(1, 121)]
     pages += [(200 + k, f"http://c{k}.com/", link(f"c{k - 1}.com" if k else "bad.net")) for k in range(14)] + [(300, "http://bad.net/", "")]
     pages += [(400, "http://x.com/", link("y.com")), (401, "http://y.com/", link("x.com"))]  # a circle
-    found = urls.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
-    assert {r.page_id for r in found.where("verdict = 'allow'").collect()} == {400, 401}
+    found = urls.judge_pages(spark.createDataFrame(pages, PAGES))
+    assert {r.page_id for r in found.where("verdict = 'allow'").collect()} == {*range(201, 214), 400, 401}
+
+
+def test_a_link_farm_is_blocked_and_other_hosts_are_not(spark):
+    rng = random.Random(6)
+    # One in twenty hosts is blocked; all link at random but the farm, whose
+    # hosts link to blocked ones and to each other.
+    names = [f"h{k}.{'net' if k % 20 == 0 else 'com'}" for k in range(400)]
+    blocked, farm = names[::20], [f"farm{k}.com" for k in range(15)]
+    pages = [(k, f"http://{x}/", "".join(map(link, rng.sample(names, 6)))) for k, x in enumerate(names)]
+    pages += [(1_000 + k, f"http://{x}/", "".join(map(link, rng.sample(blocked, 5) + rng.sample(farm, 2)))) for k, x in enumerate(farm)]
+    verdicts = {r.page_id: r.verdict for r in urls.judge_pages(spark.createDataFrame(pages, PAGES)).collect()}
+    assert all(verdicts[1_000 + k] == "block" for k in range(15))
+    assert sum(verdicts[k] == "allow" for k in range(400) if k % 20) > 0.95 * 380
+
+
+def test_ranks_equal_brute_force(spark):
+    rng = np.random.default_rng(8)
+    there = rng.random((30, 30)) < 0.15
+    np.fill_diagonal(there, False)
+    seeds = np.where(rng.random(30) < 0.3, rng.random(30), 0)
+    links = spark.createDataFrame([(f"h{a}", f"h{b}") for a, b in zip(*np.nonzero(there))], "a string, b string")
+    found = urls.received(links, spark.createDataFrame([(f"h{k}", float(x)) for k, x in enumerate(seeds) if x], "host string, seed double"))
+    share = urls.DAMPING * there / np.maximum(there.sum(axis=1, keepdims=True), 1)
+    rank, full = (np.linalg.solve(np.eye(30) - share.T, share.T @ x) for x in (seeds, np.ones(30)))
+    assert {r.host: True for r in found.collect()} == {f"h{k}": True for k in range(30) if full[k] > 0}
+    assert all(abs(r.part - (rank / np.maximum(full, 1e-9))[int(r.host[1:])]) < 0.01 for r in found.collect())
+
+
+def test_pages_with_odd_columns(spark):
+    odd = spark.createDataFrame([(1, None, None), (1, "http://a.net/", "x"), (None, "://", "")], PAGES)
+    odd = odd.selectExpr("*", "1 as host", "2 as path", "3 as verdict", "4 as rule", "5 as rule_verdict")
+    assert sorted(r.verdict for r in urls.judge_pages(odd).collect()) == ["allow", "allow", "block"]
+    assert urls.judge_pages(odd.limit(0)).count() == 0
 
 
 def test_neighbours_reach_the_recall_of_brute_force(spark):
