@@ -2,8 +2,8 @@
 
 Data sets name the same things differently: a prompt and a completion, an
 instruction with its output, lists of messages.  The layout of a record is
-recognised by a fingerprint, a hash of its nested field paths, which selects a
-declared mapping to canonical turns.  Turns are written with marks::
+recognised by a fingerprint, a hash of those of its nested field paths that any
+mapping uses, which selects a declared mapping to canonical turns.  Turns are written with marks::
 
     <|im_start|>role
     text<|im_end|>
@@ -75,16 +75,18 @@ def _known_layouts() -> dict[str, str]:
 
 
 KNOWN = _known_layouts()
+# Paths that some mapping uses.  Records may have any others besides.
+USED = {x.rstrip("?") for fields in LAYOUTS.values() for path, role in fields for x in (path, role) if x == path or "[]" in x}
 
 
 def canonical_turns(record: object) -> tuple[str | None, list[tuple[str, str]]]:
     """The record's layout and its (role, text) turns; None if unknown.  A
     null role or text is empty, and an empty list of messages has no turns."""
     text = lambda x: "" if x is None else x if isinstance(x, str) else json.dumps(x, ensure_ascii=False)
-    if isinstance(record, dict) and len(record) == 1 and [*record.values()] == [[]]:
-        layout = next((k for k, v in LAYOUTS.items() if v[0][0].startswith(f"{[*record][0]}[]")), None)
-        return layout, []
-    layout = KNOWN.get(fingerprint(set(field_paths(record))))
+    paths = USED.intersection(field_paths(record))
+    if not paths and isinstance(record, dict):
+        return next((k for k, v in LAYOUTS.items() if "[]" in v[0][0] and record.get(v[0][0].split("[]")[0]) == []), None), []
+    layout = KNOWN.get(fingerprint(paths))
     turns: list[tuple[str, str]] = []
     for path, role in LAYOUTS.get(layout, ()):
         if "[]" in path:

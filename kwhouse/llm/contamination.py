@@ -10,6 +10,7 @@ its hits reach a share of its words.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 import numpy as np
@@ -21,6 +22,7 @@ from kwhouse.llm.common import map_slices, materialize, utf8
 
 WINDOW = 13  # words
 MIN_SHARE = 20  # a document is contaminated from one hit in so many words
+MAX_WORDS = 20  # a longer span is removed wherever it stands
 BLOCK_WORDS = 200_000  # benchmark words in one automaton, about 100 MB
 
 FOUND = (
@@ -236,6 +238,36 @@ def judge(found: DataFrame, min_share: int = MIN_SHARE) -> DataFrame:
     )
 
 
+def cut_words(text: bytes, spans: list[list[int]]) -> bytes:
+    """``text`` without the words of ``spans`` and what stands between them."""
+    places = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(FOLD))]
+    kept, at = [], 0
+    for start, end in spans:
+        kept.append(text[at : places[start][0]])
+        at = places[end - 1][1]
+    return b"".join(kept) + text[at:]
+
+
+def remove_passages(
+    docs: DataFrame, benchmark: DataFrame, max_words: int = MAX_WORDS, min_share: int = MIN_SHARE, window: int = WINDOW
+) -> DataFrame:
+    """The same rows and columns without benchmark passages: spans of hit words
+    beyond ``max_words`` go, and all spans of a document in which they make up
+    one in ``min_share`` words or more."""
+    found = scan_rows(docs, benchmark, window)
+
+    def run(batch: pa.RecordBatch) -> dict:
+        row, texts = batch["row"], []
+        for text, count, spans in zip(utf8(row.field("text")), batch["n_words"].to_pylist(), batch["spans"].to_pylist(), strict=True):
+            everywhere = min_share * sum(b - a for a, b in spans) >= count
+            gone = [x for x in spans if everywhere or x[1] - x[0] > max_words]
+            texts.append(cut_words(text, gone).decode() if gone else text and text.decode())
+        columns = [pa.array(texts, pa.string()) if f.name == "text" else row.field(f.name) for f in row.type]
+        return {"row": pa.StructArray.from_arrays(columns, names=[f.name for f in row.type])}
+
+    return map_slices(found, run, StructType([found.schema["row"]])).select("row.*")
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document comes from benchmark items, and from which."""
     found = find_passages(

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -103,14 +104,11 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Vectors that can be compared: finite, not zero, and of the most
-    frequent length (the shortest of those)."""
+    """Vectors that can be compared: finite and not zero."""
     values = F.col("embedding")
     limit = float("inf")
     finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < limit))
-    good = vectors.select("vec_id", "embedding").where(finite & F.exists(values, lambda x: x != 0) & F.col("vec_id").isNotNull())
-    sizes = good.groupBy(F.size(values).alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
-    return good.where(F.size(values) == (sizes[0]["size"] if sizes else 0))
+    return vectors.select("vec_id", "embedding").where(finite & F.exists(values, lambda x: x != 0) & F.col("vec_id").isNotNull())
 
 
 def lists_to_store(graph: CentroidGraph, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,21 +179,29 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBOURS) ->
 
     ``queries`` holds the ``vec_id`` of the vectors to search for.  Vectors
     that are null or zero, or hold null or non-finite numbers, take no part;
-    with fewer others than ``count`` all are returned.
+    with fewer others than ``count`` all are returned.  Vectors of another
+    length are no neighbours, so each length is searched by itself.
     """
-    good = usable(vectors)
+    good, size = usable(vectors), F.size("embedding")
+    asked = queries.select("vec_id").distinct()
+    lengths = [r.size for r in good.join(asked, "vec_id").select(size.alias("size")).distinct().collect()]
+    found = [_nearest(good.where(size == x), asked, count) for x in sorted(lengths)]
+    none = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.union, found) if found else none
+
+
+def _nearest(good: DataFrame, queries: DataFrame, count: int) -> DataFrame:
+    """``nearest`` among vectors of one length, at least one of them a query."""
     # Of equal vectors the first count + 1 ids suffice: one may be the query.
     ranked = good.withColumn("copy", F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id")))
     firsts = materialize(ranked.where(F.col("copy") <= count + 1))
     points = firsts.where("copy = 1").select(F.col("vec_id").alias("point"), "embedding")
     total = points.count()
-    if not total:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    share_package(vectors)
+    share_package(good)
     sample = points.orderBy(F.xxhash64("point")).limit(SAMPLE_ROWS).select("embedding").toArrow()["embedding"].combine_chunks()
     size = min(MAX_CENTROIDS, math.ceil(total / LIST_ROWS))
     centroids = fit_centroids(matrix(sample), size)
-    graph = vectors.sparkSession.sparkContext.broadcast(centroids)
+    graph = good.sparkSession.sparkContext.broadcast(centroids)
 
     lists = materialize(_assign(points, lambda x: lists_to_store(graph.value, x)))
     homes = np.zeros(len(centroids.points), np.int64)

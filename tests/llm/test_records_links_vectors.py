@@ -32,6 +32,23 @@ def test_layouts_give_the_same_turns(spark):
     assert all(r.formatted is None and r.layout is None for r in found if r.conv_id >= 8)
 
 
+def test_further_fields_do_not_matter(spark):
+    # Made-up records: fields that no layout names, and lists without messages.
+    turns = [("user", "q"), ("assistant", "a")]
+    records = [
+        {"id": 1, "conversations": [{"from": "human", "value": "q", "lang": "en"}, {"from": "gpt", "value": "a"}]},
+        {"source": {"url": "x"}, "messages": [{"role": "user", "content": "q"}, {"role": "assistant", "content": "a", "name": None}]},
+        {"instruction": "q", "response": "a", "category": "qa"}, {"instruction": "q", "output": "a", "text": "q a"},
+    ]
+    assert all(chat.canonical_turns(r)[1] == turns for r in records)
+    assert chat.canonical_turns({"id": 2, "messages": []}) == ("messages", [])
+    assert [chat.canonical_turns(x) for x in ({}, [], None, 3, {"text": "q"}, {"prompt": "q"})] == [(None, [])] * 6
+    empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string, record string, turns string")
+    assert chat.formatting_digests(empty).count() == 0
+    odd = empty.union(spark.createDataFrame([(1, None, None, None, "x", "y"), (None, 1, "user", "t", "x", "y")], empty.schema))
+    assert sorted((r.conv_id or 0, r.n_turns) for r in chat.formatting_digests(odd).collect()) == [(0, 1), (1, 1)]
+
+
 def test_rules_and_links_judge_pages(spark):
     pages = [
         (1, "http://a.NET/x", ""), (2, "http://b.com/", '<a href="http://a.net/q">'), (3, "http://c.com/", '<a href="http://d.com/">'),
@@ -118,5 +135,10 @@ def test_vectors_far_from_all_others_have_neighbours(spark):
     vectors = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(rows)], "vec_id long, embedding array<float>")
     found = neighbours.nearest(vectors, vectors.where("vec_id < 65")).groupBy("query_id").count().collect()
     assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(65), 10)
+    # Shorter vectors are neighbours of each other alone.
+    short = spark.createDataFrame([(9_000 + k, [float(k + 1), 0.0]) for k in range(3)], vectors.schema)
+    mixed = neighbours.nearest(vectors.limit(20).union(short), short.union(vectors.limit(1)))
+    near = {(r.query_id, r["rank"]): r.vec_id for r in mixed.collect()}
+    assert len(near) == 16 and [near[9_000, k] for k in (1, 2)] == [9_001, 9_002] and near[0, 10] < 20
     few = neighbours.nearest(vectors.limit(4), vectors.limit(4)).groupBy("query_id").count().collect()
     assert [r["count"] for r in few] == [3] * 4
