@@ -57,10 +57,15 @@ LETTERS = {
 }
 TITLES = r"Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora"
 KNOWN = {name: group for group, names in GIVEN.items() for name in names}
+CAPITALISED = r"[^\W\d_a-z][^\W\d_A-Z]+"
+WORD = rf"(?:[OD]['’]|Ma?c)?{CAPITALISED}(?:-{CAPITALISED})*"  # O'Brien, McDonald, Meyer-Landrut
+PARTICLES = r"(?:(?:van|von|der|den|de|du|del|della|di|da|dos|la|le|ter|zu) )*"
+ANY_GIVEN = "|".join(KNOWN)
 NAME = re.compile(
-    rf"\b(?:(?P<title>{TITLES})\.? )?(?P<given>{'|'.join(KNOWN)}) (?P<family>[^\W\d_a-z][^\W\d_A-Z]+)\b"
-    rf"|\b(?:{TITLES})\.? (?P<only>[^\W\d_a-z][^\W\d_A-Z]+)\b"
+    rf"\b(?:(?P<title>{TITLES})\.? )?(?P<given>{ANY_GIVEN}) (?:(?P<middle>{ANY_GIVEN}) (?={PARTICLES}{CAPITALISED}))?{PARTICLES}(?P<family>{WORD})\b"
+    rf"|\b(?:{TITLES})\.? {PARTICLES}(?P<only>{WORD})\b(?: {PARTICLES}(?P<last>{WORD})\b)?"
 )
+GIVEN_PARTS, FAMILY_PARTS = ("given", "middle"), ("family", "only", "last")
 
 
 class Surrogates:
@@ -176,10 +181,10 @@ def mentions(text: str, found: list[tuple[int, int, str, re.Match]]) -> Iterator
     """Where single names of the persons ``found`` stand in ``text``."""
     names = [m for *_, kind, m in found if kind == "name"]
     if names:
-        given = {m["given"] for m in names if m["given"]}
-        family = {m["family"] or m["only"] for m in names} - given
-        either = lambda words: "|".join(sorted(words)) or "(?!)"
-        pattern = rf"\b(?:(?P<given>{either(given)})|(?P<family>{either(family)})|(?P<only>(?!)))\b"
+        given, family = ({m[p] for m in names for p in parts if m[p]} for parts in (GIVEN_PARTS, FAMILY_PARTS))
+        family -= given
+        either = lambda words: "|".join(map(re.escape, sorted(words, key=lambda x: (-len(x), x)))) or "(?!)"
+        pattern = rf"\b(?:(?P<given>{either(given)})|(?P<family>{either(family)}))\b"
         yield from ((*m.span(), "name", m) for m in re.finditer(pattern, text))
 
 
@@ -194,10 +199,10 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[tuple
             continue
         if kind == "name":
             new = match[0]
-            for group in ("only", "family", "given"):  # from the end, so that places hold
-                if match[group]:
+            for group in ("last", "only", "family", "middle", "given"):  # from the end, so that places hold
+                if match.groupdict().get(group):
                     a, b = (x - start for x in match.span(group))
-                    made = surrogates.given(match[group]) if group == "given" else surrogates.family(match[group])
+                    made = surrogates.given(match[group]) if group in GIVEN_PARTS else surrogates.family(match[group])
                     new = new[:a] + made + new[b:]
         else:
             new = surrogates.email(match[0]) if kind == "email" else surrogates.number(kind, match[0])
