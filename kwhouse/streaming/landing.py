@@ -8,7 +8,8 @@ point neither loses nor repeats a line, and the work of a micro-batch does not
 depend on how many came before.
 
 Session ids follow the order of receipt over all lines.  A file may land late,
-so lines are stored with their receipt and numbered when staging is read.
+so lines are appended with their receipt, and ``staging`` stores them numbered
+once the files that have landed are consumed.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 
 from kwhouse import schemas
 from kwhouse.sources import ingest
+from kwhouse.sources.store import TableStore, read_versioned
 from kwhouse.sources.tables import stream_location
 
 LINES = "lines"
+STAGING = "staging"
 
 
 def _typed(landing: DataFrame) -> DataFrame:
@@ -67,8 +70,14 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging(spark: SparkSession, root: str) -> DataFrame:
-    """All accepted lines so far as staging records, numbered by receipt."""
-    return ingest.accepted_lines(_lines(spark, root).filter("not rejected")).frame
+    """Store all accepted lines so far as staging records, numbered by receipt,
+    in place of the staging stored before; return them as stored."""
+    store = TableStore(spark, f"{root}/tables")
+    keyed = ingest.accepted_lines(_lines(spark, root).filter("not rejected"))
+    entry = store.write(STAGING, keyed.frame, store.new_version(), rows=keyed.rows)
+    keyed.release()
+    store.commit("landing_stream", "", [entry])
+    return read_versioned(spark, entry.path, schemas.STAGING)
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
