@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 ROOT_CONF = "spark.kwhouse.root"
 # Raised when a change alters what the jobs store.  Stores are kept per format,
 # so tables and stream state of an older one are never mixed with new ones.
-STORE_FORMAT = 4
+STORE_FORMAT = 5
 
 # Settings the jobs are designed for; a cluster's own values take precedence
 # when they are already set.
