@@ -115,12 +115,11 @@ def _rows(batch: pa.RecordBatch, parts: list[tuple[np.ndarray, ...]], names: tup
     return {"doc_id": ids} | {n: pa.array(c.view(np.int64)) for n, c in zip(names, columns, strict=True)}
 
 
-def _copied(rows: DataFrame, *key: str) -> DataFrame:
-    """The rows whose key a document with a smaller ``doc_id`` has too.  The
-    shared keys are stored first, so that the join can split a frequent one."""
-    first = rows.groupBy(*key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    first = materialize(first.where("first_id < last_id").drop("last_id"))
-    return rows.join(first, list(key)).where("doc_id > first_id").drop("first_id")
+def _with_first(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows with ``first_id``, the smallest ``doc_id`` that has their key.
+    The keys are stored first: the join then deals the rows itself and can split
+    a frequent key over several tasks."""
+    return rows.join(materialize(rows.groupBy(*key).agg(F.min("doc_id").alias("first_id"))), list(key))
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -134,18 +133,18 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     schema = "doc_id long, anchor long, passage long, start long, windows long"
     steps = Steps(docs.sparkSession)
     every = steps.write("blocks", map_slices(docs.select("doc_id", "text"), cut, schema))
-    shared = every.groupBy("anchor").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    near = materialize(every.join(shared.where("first_id < last_id").select("anchor"), "anchor"))
+    # Blocks whose anchor another document has too; `mixed` if not all of the
+    # anchor's blocks are equal.
+    anchors = every.groupBy("anchor").agg(
+        F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), (F.min("passage") < F.max("passage")).alias("mixed")
+    )
+    near = materialize(every.join(materialize(anchors.where("least < most").select("anchor", "mixed")), "anchor"))
     steps.remove()
-    factors = materialize(_copied(near, "anchor", "passage").select("doc_id", "start", "windows"))
-
+    placed = _with_first(near, "anchor", "passage").where("doc_id > first_id or (doc_id = first_id and mixed)")
+    placed = materialize(placed.select("doc_id", "start", "windows", (F.col("doc_id") > F.col("first_id")).alias("copied")))
+    factors = placed.where("copied").drop("copied")
     # Borders: blocks seen first here, beside another block with their anchor.
-    firsts = near.groupBy("anchor", "passage").agg(F.min("doc_id").alias("doc_id"))
-    several = near.groupBy("anchor").agg(F.min("passage").alias("a"), F.max("passage").alias("b")).where("a <> b")
-    borders = (
-        near.join(firsts, ["anchor", "passage", "doc_id"]).join(several.select("anchor"), "anchor")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("borders"))
-    )
+    borders = placed.where("not copied").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("borders"))
 
     def expand(batch: pa.RecordBatch) -> dict:
         parts = []
@@ -159,7 +158,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     schema = "doc_id long, hash_a long, hash_b long, start long"
     steps = Steps(docs.sparkSession)
     windows = steps.write("windows", map_slices(packed(docs).join(borders, "doc_id"), expand, schema))
-    singles = materialize(_copied(windows, "hash_a", "hash_b").select("doc_id", "start", F.lit(1).cast("long").alias("windows")))
+    shared = windows.groupBy("hash_a", "hash_b").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    shared = materialize(shared.where("first_id < last_id").drop("last_id"))
+    copied = windows.join(shared, ["hash_a", "hash_b"]).where("doc_id > first_id")
+    singles = materialize(copied.select("doc_id", "start", F.lit(1).cast("long").alias("windows")))
     steps.remove()
     return factors.union(singles).select("doc_id", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
 
