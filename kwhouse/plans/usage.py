@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwhouse import schemas
-from kwhouse.operators import audits, usage
+from kwhouse.operators import audits, models, usage
 from kwhouse.plans.warehouse import (
     CLEANED_STAGING,
     FACT,
@@ -25,6 +26,7 @@ from kwhouse.sources.tables import charge_sessions
 
 CUBE = "charging_cube"
 REPORT = "session_report"
+FORECAST = "energy_forecast"
 # So many files at least, as each of three filters should skip most of them.
 REPORT_FILES = 64
 
@@ -111,3 +113,22 @@ def session_report_table(spark: SparkSession, folder: str) -> DataFrame:
     ordered = clustered(flat, ["place"], rows, REPORT_FILES).select(*schemas.SESSION_REPORT.names)
     store.publish(REPORT, {REPORT: ordered}, options={REPORT: clustered_options(["user_id", "station_id"])})
     return store.read(REPORT, schemas.SESSION_REPORT)
+
+
+def session_energy_forecast(spark: SparkSession, folder: str, cut: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+    """Predict the energy of sessions that begin at ``cut`` or later from what is
+    known at plug-in, with a model learned from the sessions before.  The model is
+    stored beside the warehouse, under a version of its own, and read from there."""
+    wh, store = strict_warehouse(spark, folder), etl_store(spark, folder)
+    known = models.plug_in_facts(wh.tables, wh.rows)
+    model = models.learn_energy(known, cut)
+    if model is None:
+        return spark.createDataFrame([], schemas.ENERGY_FORECAST)
+    path = store.table_folder(FORECAST, store.new_version())
+    model.save(path)
+    return models.predict_energy(known, PipelineModel.load(path), cut)
+
+
+def user_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Users in three groups of similar charging behaviour, for tariffs and campaigns."""
+    return models.user_segments(_sessions(spark, folder))

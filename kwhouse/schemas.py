@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -159,6 +160,8 @@ SESSION_FACT_COLUMNS = SESSION_FACT.names
 FACT_ELT = _struct(*FACT_FIELDS, ("charging_efficiency", dec(18, 6)))
 # It is stored once, as loaded, with a mark on the rows that are removed later.
 MARKED_FACT = StructType([*SESSION_FACT.fields, FACT_ELT["charging_efficiency"], *_struct(("outlier", BooleanType()))])
+# Energy expected at plug-in beside the energy taken.
+ENERGY_FORECAST = _struct(("session_key", BIGINT), ("predicted_energy_kwh", DoubleType()), ("actual_energy_kwh", dec(8, 2)))
 
 WAREHOUSE_TABLES = [
     "dim_user",
