@@ -9,8 +9,9 @@ Numbers, addresses and family names go through a keyed permutation of all
 values of their form, so two can never collide.  Separators, letter case,
 country codes and the validity of a card's check digit stay.  Given names are
 exchanged within their gender and script.  Family names are made from syllables
-of their script.  A name found once in a document is replaced wherever it
-stands there.
+of their script.  Names are found by titles, common given names, introductions
+and closing phrases, and by e-mail addresses that spell them out.  A name found
+once in a document is replaced wherever it stands there.
 Without the key no surrogate leads back to the original.
 """
 
@@ -65,6 +66,13 @@ NAME = re.compile(
     rf"\b(?:(?P<title>{TITLES})\.? )?(?P<given>{ANY_GIVEN}) (?:(?P<middle>{ANY_GIVEN}) (?={PARTICLES}{CAPITALISED}))?{PARTICLES}(?P<family>{WORD})\b"
     rf"|\b(?:{TITLES})\.? {PARTICLES}(?P<only>{WORD})\b(?: {PARTICLES}(?P<last>{WORD})\b)?"
 )
+# Phrases that a person's name follows, whatever the name.
+INTRODUCTION = re.compile(
+    r"\b(?:[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут"
+    r"|[Rr]egards,|[Ss]incerely,|[Ff]reundlichen Grüßen,?|[Cc]ordialement,|[Aa]tentamente,|[Сс] уважением,)\s+"
+)
+PERSON = re.compile(rf"{PARTICLES}(?P<only>{WORD})\b(?: {PARTICLES}(?P<last>{WORD})\b)?")
+NEIGHBOURS = re.compile(r"\b(?P<only>[^\W\d_]{2,})(?=,? (?P<last>[^\W\d_]{2,})\b)")
 GIVEN_PARTS, FAMILY_PARTS = ("given", "middle"), ("family", "only", "last")
 
 
@@ -175,13 +183,29 @@ def entities(text: str) -> Iterator[tuple[int, int, str, re.Match]]:
     for m in NAME.finditer(text):
         if (m["family"] or m["only"])[0].isupper():
             yield *m.span(), "name", m
+    for m in [PERSON.match(text, x.end()) for x in INTRODUCTION.finditer(text)]:
+        if m and m["only"][0].isupper():
+            yield *m.span(), "name", m
+
+
+def addressees(text: str, found: list[tuple[int, int, str, re.Match]]) -> Iterator[tuple[int, int, str, re.Match]]:
+    """Full names in ``text`` that one of its e-mail addresses spells out, like
+    kevin.miller@example.com.  Any name is found so, in either order."""
+    pairs = set()
+    for *_, kind, m in found:
+        if kind == "email":
+            words = re.findall(r"[^\W\d_]{2,}", m[0].partition("@")[0].lower())
+            pairs |= {x for a, b in zip(words, words[1:]) for x in ((a, b), (b, a))}
+    for m in NEIGHBOURS.finditer(text) if pairs else ():
+        if (m["only"].lower(), m["last"].lower()) in pairs and m["only"][0].isupper() and m["last"][0].isupper():
+            yield m.start(), m.end("last"), "name", m
 
 
 def mentions(text: str, found: list[tuple[int, int, str, re.Match]]) -> Iterator[tuple[int, int, str, re.Match]]:
     """Where single names of the persons ``found`` stand in ``text``."""
     names = [m for *_, kind, m in found if kind == "name"]
     if names:
-        given, family = ({m[p] for m in names for p in parts if m[p]} for parts in (GIVEN_PARTS, FAMILY_PARTS))
+        given, family = ({m[p] for m in names for p in parts if m.groupdict().get(p)} for parts in (GIVEN_PARTS, FAMILY_PARTS))
         family -= given
         either = lambda words: "|".join(map(re.escape, sorted(words, key=lambda x: (-len(x), x)))) or "(?!)"
         pattern = rf"\b(?:(?P<given>{either(given)})|(?P<family>{either(family)}))\b"
@@ -193,12 +217,13 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[tuple
     Of entities that overlap the first counts, then the longest."""
     parts, places, at, size = [], [], 0, 0
     found = list(entities(text))
+    found += addressees(text, found)
     found += mentions(text, found)
     for start, end, kind, match in sorted(found, key=lambda e: (e[0], -e[1])):
         if start < at:
             continue
         if kind == "name":
-            new = match[0]
+            new = text[start:end]
             for group in ("last", "only", "family", "middle", "given"):  # from the end, so that places hold
                 if match.groupdict().get(group):
                     a, b = (x - start for x in match.span(group))
