@@ -183,3 +183,27 @@ def test_dedup_survives_a_hot_group_of_copies(spark):
     assert kept == sorted([i for i in range(1, 301) if i % 3] + [300])
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
+
+
+def test_dedup_leaves_whole_rows_in_place(spark):
+    """Only hashes, keys and ids are shuffled, however large the rows are."""
+    df = staging_rows(spark, {}, {}, {"user_id": "U2"}, {"user_id": None}, {"user_id": None})
+    without = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in without}
+    try:
+        for k, v in without.items():
+            spark.conf.set(k, v)
+        out = cleaning.dedup_keep_last(df)
+        assert sorted(r.session_id for r in out.collect()) == [2, 3, 4, 5]
+        physical = out._jdf.queryExecution().executedPlan()
+        assert physical.toString().splitlines()[0].lstrip("*(0123456789) ").startswith("BroadcastHashJoin")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_dedup_with_more_older_records_than_are_broadcast(spark):
+    df = staging_rows(spark, {}, {}, {}, {"user_id": "U2"}, {"start_time": None}, {"start_time": None})
+    out = cleaning.dedup_keep_last(df, most_older=1)
+    assert sorted(r.session_id for r in out.collect()) == [3, 4, 5, 6]
+    assert out.columns == df.columns
