@@ -24,3 +24,15 @@ def test_keys_on_empty_input(spark):
     keyed = assign_keys_counted(empty, "k", [F.col("a").asc()])
     assert keyed.rows == 0 and keyed.frame.count() == 0
     assert keyed.frame.columns == ["k", "a"]
+
+
+def test_time_members_are_numbered_with_one_shuffle(spark):
+    """The rows are dealt out in key order once, for distinct and numbering alike."""
+    from kwhouse.operators.dimensions import SPECS
+    from tests.conftest import staging_rows
+
+    spec = SPECS["dim_time"]
+    rows = staging_rows(spark, {}, {}, {"day_of_week": None}, {"day_of_week": "friday"})
+    members = spec.members(rows, "etl").orderBy(*[F.col(c).asc_nulls_last() for c in spec.order])
+    assert members._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [r.day_of_week for r in members.collect()] == ["friday", "monday", None]
