@@ -177,3 +177,26 @@ def test_zero_distance_keeps_row_without_efficiency(spark, work_dir):
     assert _etl(spark, work_dir, df).rows["fact_charging_sessions"] == 1
     f = _facts(_elt(spark, work_dir, df))
     assert len(f) == 1 and f[0].charging_efficiency is None
+
+
+def test_stored_tables_are_compressed_well(spark, work_dir):
+    import pyarrow.dataset as ds
+
+    entry = TableStore(spark, f"{work_dir}/packed").write("t", spark.range(10), "1")
+    files = list(ds.dataset(entry.path, format="parquet").get_fragments())
+    assert {f.metadata.row_group(0).column(0).compression for f in files if f.metadata.num_row_groups} == {"ZSTD"}
+
+
+def test_small_dimensions_are_joined_first(spark):
+    """Rows are narrower when they reach the dimensions that need a shuffle."""
+    import re
+
+    from kwhouse import schemas
+    from kwhouse.operators import facts
+
+    dims = {n: spark.createDataFrame([], s) for n, s in schemas.WAREHOUSE_SCHEMAS.items() if n.startswith("dim_")}
+    matched = {c: F.lit("x") for c in ("m_user_type", "m_model", "m_city", "m_charger", "m_dow", "m_tod")}
+    st = staging_rows(spark, {}).withColumns({**matched, "charging_duration_min": F.lit(1)})
+    plan = facts._star_join(st, dims, False, None)._jdf.queryExecution().analyzed().toString()
+    order = re.findall(r"(?:LogicalRDD|LocalRelation)[^\[]*\[(\w+)", plan)
+    assert order == ["session_id", "vehicle_key", "environment_key", "user_key", "station_key", "time_key"]
