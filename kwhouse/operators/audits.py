@@ -19,17 +19,18 @@ TOO_FAR = 10
 BAND = 0.01
 
 
-def exact_medians(df: DataFrame, group: str, value: str) -> DataFrame:
+def exact_medians(df: DataFrame, group: str, value: str, groups: int | None = None) -> DataFrame:
     """``group`` and ``median``: the exact median of a decimal column, the mean
     of the middle two if their number is even; NULL is a group of its own.
 
     An approximate quantile finds a narrow band that holds the middle.  Only
     the distinct values inside it are ordered, so a group of any size is never
-    sorted in one task."""
+    sorted in one task.  Where the number of ``groups`` is known and small, the rows
+    of ``df`` are not shuffled."""
     scale = df.schema[value].dataType.scale
     bounds = df.groupBy(group).agg(F.percentile_approx(value, F.array(F.lit(0.5 - BAND), F.lit(0.5 + BAND)), F.lit(10_000)).alias("b"), F.count("*").alias("n"))
     bounds = bounds.select(F.col(group).alias("g"), F.col("b")[0].alias("low"), F.col("b")[1].alias("high"), "n")
-    near = df.join(bounds, F.col(group).eqNullSafe(F.col("g")))
+    near = df.join(sized(bounds, groups), F.col(group).eqNullSafe(F.col("g")))
     inside = (F.col(value) >= F.col("low")) & (F.col(value) <= F.col("high"))
     counts = near.where(F.col(value) <= F.col("high")).groupBy("g", "n", F.when(inside, F.col(value)).alias("v")).agg(F.count("*").alias("m"))
     upto = F.sum("m").over(Window.partitionBy("g").orderBy(F.col("v").asc_nulls_first()))
@@ -51,7 +52,9 @@ def billing_audit(wh: Mapping[str, DataFrame], rows: Mapping[str, int] | None =
     # The quotient of whole cents and hundredths is rounded once.
     price = mean_from_totals(cents("charging_cost_usd"), cents("energy_consumed_kwh").cast("long"), 6, PRICE)
     priced = wh["session_facts"].where("energy_consumed_kwh > 0").withColumn("price_per_kwh", price).join(stations, "station_key")
-    usual = exact_medians(priced, "charger_type", "price_per_kwh").toDF("type", "usual_price_per_kwh")
+    # Charger types are few, so their usual prices go to the sessions, not the reverse.
+    types = wh["dim_station"].select("charger_type").distinct().count()
+    usual = sized(exact_medians(priced, "charger_type", "price_per_kwh", types).toDF("type", "usual_price_per_kwh"), types)
     paid, normal = F.col("price_per_kwh"), F.col("usual_price_per_kwh")
     finding = F.when(paid > normal * TOO_FAR, F.lit("too_high")).when(paid * TOO_FAR < normal, F.lit("too_low"))
     return (

@@ -4,7 +4,8 @@ import datetime as dt
 
 import pytest
 
-from kwhouse.operators import usage
+from kwhouse import schemas
+from kwhouse.operators import audits, usage
 from kwhouse.plans import usage as jobs, usage_sql as R
 from tests.conftest import D
 from tests.oracle import duck, rows_of, sql_rows
@@ -93,3 +94,12 @@ def test_filters_skip_most_of_the_report_table(spark, data_dir):
     # Bloom filters narrow this down further.
     assert share(user_id=(user, user)) < 0.6 and share(start_time=(june, june + dt.timedelta(7))) < 0.5
     assert share(station_id=(station, station), start_time=(june, july)) < 0.25
+
+
+def test_usual_prices_go_to_the_sessions(spark):
+    """The few usual prices are broadcast, so sessions are not shuffled by charger type."""
+    tables = {"dim_station": schemas.DIM_STATION, "dim_user": schemas.DIM_USER, "session_facts": schemas.SESSION_FACT}
+    # Frames made of an RDD have no known size, so Spark broadcasts none by itself.
+    wh = {name: spark.createDataFrame(spark.sparkContext.emptyRDD(), schema) for name, schema in tables.items()}
+    plan = audits.billing_audit(wh, {"dim_station": 0, "dim_user": 0})._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
