@@ -207,3 +207,9 @@ def test_dedup_with_more_older_records_than_are_broadcast(spark):
     out = cleaning.dedup_keep_last(df, most_older=1)
     assert sorted(r.session_id for r in out.collect()) == [3, 4, 5, 6]
     assert out.columns == df.columns
+
+
+def test_dedup_counts_shared_keys_once(spark):
+    """Using the result does not count the session keys of all rows again."""
+    plan = cleaning.dedup_keep_last(staging_rows(spark, {}, {}))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate [__hash" not in plan
