@@ -200,3 +200,34 @@ def test_small_dimensions_are_joined_first(spark):
     plan = facts._star_join(st, dims, False, None)._jdf.queryExecution().analyzed().toString()
     order = re.findall(r"(?:LogicalRDD|LocalRelation)[^\[]*\[(\w+)", plan)
     assert order == ["session_id", "vehicle_key", "environment_key", "user_key", "station_key", "time_key"]
+
+
+def test_users_too_many_to_broadcast(spark, work_dir):
+    """They give the same fact; measures are not shuffled by user, and once for the numbering."""
+    import re
+
+    from kwhouse.operators import facts
+
+    df = staging_rows(
+        spark, {}, {**NEXT_DAY, "charger_type": "level 1"}, {"user_id": "U2", "user_type": "fleet"}, {"user_id": "U3", "user_type": None}, {**NEXT_DAY, "user_id": None}
+    )
+    plans, number = [], facts.assign_keys_counted
+
+    def seen(fact, key, order):
+        plans.append(fact.orderBy(*order)._jdf.queryExecution().executedPlan().toString())
+        return number(fact, key, order)
+
+    few = [_etl(spark, work_dir, df), _elt(spark, work_dir, df)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts.assign_keys_counted = seen
+    try:
+        many = [_etl(spark, work_dir, df), _elt(spark, work_dir, df)]
+    finally:
+        facts.assign_keys_counted = number
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for a, b in zip(few, many):
+        assert _facts(a) == _facts(b) and a.rows == b.rows and b.rows["fact_charging_sessions"] > 0
+    for plan in plans:
+        by_user = re.findall(r"Exchange hashpartitioning\(user_id.*\n.*", plan)
+        assert by_user and not any("energy_consumed_kwh" in shuffled for shuffled in by_user)
+        assert plan.count("Exchange rangepartitioning") == 1
